@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapgrid.functions.outcomes import clean_label, month_start, outcome_counts, pct
+from swapgrid.functions.sqltext import ABANDON, CANCEL, FAILED, NO_BATTERY, SYS_ERROR, cnt, rate
 from swapgrid.operators.rollups import outcome_rollup, pair_with_station_city, resum
 
 
@@ -145,3 +146,95 @@ def station_failure_top10(diagnostic: DataFrame) -> DataFrame:
     return diagnostic.orderBy(
         F.desc_nulls_last("failure_rate_pct"), F.asc_nulls_last("station_id")
     ).limit(10)
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+FAILURE_MONTHLY_SQL = f"""
+SELECT date_trunc('month', event_ts)::DATE AS month,
+       count(*) AS total_attempts,
+       {cnt(FAILED)} AS failed_attempts,
+       {cnt(NO_BATTERY)} AS no_charged_battery_failures,
+       {cnt(SYS_ERROR)} AS system_error_failures,
+       {cnt(ABANDON)} AS abandoned_attempts,
+       {cnt(CANCEL)} AS cancelled_attempts,
+       {rate(cnt(FAILED))} AS failure_rate_pct
+FROM swap_events GROUP BY 1
+"""
+
+_LABEL_MEASURES = f"""
+       count(*) AS total_attempts,
+       {cnt(FAILED)} AS failed_attempts,
+       {cnt(NO_BATTERY)} AS no_charged_battery_failures,
+       {cnt(SYS_ERROR)} AS system_error_failures,
+       {rate(cnt(FAILED))} AS failure_rate_pct"""
+
+FAILURE_FIRMWARE_SQL = f"""
+SELECT coalesce(nullif(trim(station_firmware), ''), 'Unknown') AS firmware, {_LABEL_MEASURES}
+FROM swap_events GROUP BY 1
+"""
+
+FAILURE_SYNC_MODE_SQL = f"""
+SELECT coalesce(nullif(trim(sync_mode), ''), 'Unknown') AS sync_mode, {_LABEL_MEASURES}
+FROM swap_events GROUP BY 1
+"""
+
+_CITY_MEASURES = f"""
+       count(*) AS total_attempts,
+       {cnt(FAILED)} AS failed_attempts,
+       {cnt(NO_BATTERY)} AS no_charged_battery_failures,
+       {cnt(SYS_ERROR)} AS system_error_failures,
+       {cnt(ABANDON)} AS abandoned_attempts,
+       {rate(cnt(FAILED))} AS failure_rate_pct"""
+
+FAILURE_CITY_SQL = f"""
+SELECT coalesce(s.city, 'Unknown') AS city, {_CITY_MEASURES}
+FROM swap_events e LEFT JOIN stations s ON e.station_id = s.station_id
+GROUP BY 1
+"""
+
+FAILURE_STATION_SQL = f"""
+SELECT e.station_id, coalesce(s.city, 'Unknown') AS city, {_CITY_MEASURES}
+FROM swap_events e LEFT JOIN stations s ON e.station_id = s.station_id
+GROUP BY 1, 2
+"""
+
+FIRMWARE_MONTHLY_FAILURES_SQL = f"""
+SELECT coalesce(nullif(trim(station_firmware), ''), 'Unknown') AS firmware,
+       date_trunc('month', event_ts)::DATE AS month,
+       count(*) AS total_attempts,
+       {cnt(FAILED)} AS failed_attempts,
+       {cnt(SYS_ERROR)} AS system_error_failures,
+       {rate(cnt(FAILED))} AS failure_rate_pct,
+       {rate(cnt(SYS_ERROR))} AS system_error_rate_pct
+FROM swap_events GROUP BY 1, 2
+"""
+
+STATION_FAILURE_DIAGNOSTIC_SQL = f"""
+WITH c AS (
+    SELECT station_id, count(*) AS total_attempts,
+           {cnt(FAILED)} AS failed_attempts,
+           {cnt(NO_BATTERY)} AS no_battery_failures,
+           {cnt(SYS_ERROR)} AS system_error_failures,
+           {cnt(ABANDON)} AS abandoned_attempts
+    FROM swap_events GROUP BY station_id
+)
+SELECT *, failed_attempts = no_battery_failures + system_error_failures AS count_check,
+       failed_attempts <= total_attempts AS rate_check,
+       {rate("failed_attempts", "total_attempts")} AS failure_rate_pct
+FROM c
+"""
+
+STATION_FAILURE_CHECKS_SQL = f"""
+WITH d AS ({STATION_FAILURE_DIAGNOSTIC_SQL})
+SELECT 'count_check' AS check_name, count_check AS check_value, count(*) AS stations
+FROM d GROUP BY 2
+UNION ALL
+SELECT 'rate_check', rate_check, count(*) FROM d GROUP BY 2
+"""
+
+STATION_FAILURE_TOP10_SQL = f"""
+SELECT * FROM ({STATION_FAILURE_DIAGNOSTIC_SQL}) d
+ORDER BY failure_rate_pct DESC NULLS LAST, station_id ASC NULLS LAST
+LIMIT 10
+"""

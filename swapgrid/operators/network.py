@@ -13,6 +13,7 @@ from swapgrid.functions.outcomes import (
     outcome_counts,
     pct,
 )
+from swapgrid.functions.sqltext import ABANDON, DONE, FAILED, cnt, rate
 from swapgrid.operators.rollups import (
     avg_wait,
     outcome_rollup,
@@ -216,3 +217,128 @@ def station_locations(stations: DataFrame, swaps: DataFrame) -> DataFrame:
         F.coalesce(F.col("total_attempts"), F.lit(0)).alias("total_attempts"),
         pct(F.col("failed_attempts"), F.col("total_attempts")).alias("failure_rate_pct"),
     )
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+MONTHLY_NETWORK_KPIS_SQL = f"""
+SELECT date_trunc('month', event_ts)::DATE AS month,
+       count(*) AS total_attempts,
+       {cnt(DONE)} AS completed_swaps,
+       {cnt(FAILED)} AS failed_attempts,
+       {cnt(ABANDON)} AS abandoned_attempts,
+       {cnt("event_type = 'cancelled_by_rider'")} AS cancelled_attempts,
+       {rate(cnt(FAILED))} AS failure_rate_pct,
+       {rate(cnt(ABANDON))} AS abandonment_rate_pct,
+       round(sum(amount_charged_inr) FILTER (WHERE {DONE}), 2) AS completed_revenue_inr,
+       round(avg(queue_wait_sec), 2) AS avg_queue_wait_sec,
+       median(queue_wait_sec) AS median_queue_wait_sec
+FROM swap_events
+GROUP BY 1
+"""
+
+_PAIRED_MEASURES = f"""
+       count(*) AS total_attempts,
+       {cnt(DONE)} AS completed_swaps,
+       {rate(cnt(FAILED))} AS failure_rate_pct,
+       {rate(cnt(ABANDON))} AS abandonment_rate_pct"""
+
+CITY_NETWORK_KPIS_SQL = f"""
+SELECT s.city, {_PAIRED_MEASURES},
+       round(sum(e.amount_charged_inr) FILTER (WHERE {DONE}), 2) AS completed_revenue_inr,
+       round(avg(e.queue_wait_sec), 2) AS avg_queue_wait_sec
+FROM swap_events e LEFT JOIN stations s ON e.station_id = s.station_id
+GROUP BY s.city
+"""
+
+STATION_NETWORK_KPIS_SQL = f"""
+SELECT e.station_id, s.city, {_PAIRED_MEASURES},
+       round(avg(e.queue_wait_sec), 2) AS avg_queue_wait_sec,
+       round(sum(e.amount_charged_inr) FILTER (WHERE {DONE}), 2) AS completed_revenue_inr
+FROM swap_events e LEFT JOIN stations s ON e.station_id = s.station_id
+GROUP BY e.station_id, s.city
+"""
+
+CITY_MONTHLY_KPIS_SQL = f"""
+SELECT s.city, date_trunc('month', e.event_ts)::DATE AS month,
+       count(*) AS total_attempts,
+       {cnt(DONE)} AS completed_swaps,
+       {rate(cnt(FAILED))} AS failure_rate_pct,
+       round(sum(e.amount_charged_inr) FILTER (WHERE {DONE}), 2) AS completed_revenue_inr
+FROM swap_events e LEFT JOIN stations s ON e.station_id = s.station_id
+GROUP BY 1, 2
+"""
+
+STATION_TOP10_COMPLETED_SQL = f"""
+SELECT * FROM ({STATION_NETWORK_KPIS_SQL}) k
+ORDER BY completed_swaps DESC, station_id ASC NULLS LAST, city ASC NULLS LAST
+LIMIT 10
+"""
+
+CITY_METRIC_RANKS_SQL = f"""
+WITH k AS ({CITY_NETWORK_KPIS_SQL}),
+long AS (
+    SELECT 'total_attempts' AS metric, city, total_attempts::DOUBLE AS value FROM k
+    UNION ALL SELECT 'completed_swaps', city, completed_swaps::DOUBLE FROM k
+    UNION ALL SELECT 'failure_rate_pct', city, failure_rate_pct FROM k
+    UNION ALL SELECT 'abandonment_rate_pct', city, abandonment_rate_pct FROM k
+    UNION ALL SELECT 'completed_revenue_inr', city, completed_revenue_inr FROM k
+    UNION ALL SELECT 'avg_queue_wait_sec', city, avg_queue_wait_sec FROM k
+)
+SELECT metric, city, value,
+       row_number() OVER (PARTITION BY metric
+                          ORDER BY value DESC NULLS LAST, city ASC NULLS LAST)::INT AS rank
+FROM long
+"""
+
+STATION_TOP15_BY_METRIC_SQL = f"""
+WITH k AS ({STATION_NETWORK_KPIS_SQL}),
+long AS (
+    SELECT 'total_attempts' AS metric, station_id, city, total_attempts::DOUBLE AS value FROM k
+    UNION ALL SELECT 'completed_swaps', station_id, city, completed_swaps::DOUBLE FROM k
+    UNION ALL SELECT 'failure_rate_pct', station_id, city, failure_rate_pct FROM k
+    UNION ALL SELECT 'completed_revenue_inr', station_id, city, completed_revenue_inr FROM k
+),
+ranked AS (
+    SELECT metric, station_id, city, value,
+           row_number() OVER (PARTITION BY metric ORDER BY value DESC NULLS LAST,
+                              station_id ASC NULLS LAST, city ASC NULLS LAST)::INT AS rank
+    FROM long
+)
+SELECT metric, rank, station_id, city, value FROM ranked WHERE rank <= 15
+"""
+
+EXECUTIVE_KPIS_SQL = f"""
+WITH m AS ({MONTHLY_NETWORK_KPIS_SQL}),
+latest AS (SELECT * FROM m WHERE month = (SELECT max(month) FROM m)),
+mau AS (
+    SELECT count(DISTINCT rider_id) AS riders
+    FROM swap_events
+    WHERE {DONE} AND event_ts IS NOT NULL
+      AND date_trunc('month', event_ts)::DATE = (SELECT month FROM latest)
+)
+SELECT 'completed_swaps' AS metric, month, completed_swaps::DOUBLE AS value FROM latest
+UNION ALL SELECT 'completed_revenue_inr', month, completed_revenue_inr FROM latest
+UNION ALL SELECT 'active_riders', (SELECT month FROM latest), coalesce((SELECT riders FROM mau), 0)::DOUBLE
+UNION ALL SELECT 'failure_rate_pct', month, failure_rate_pct FROM latest
+"""
+
+STATION_LOCATIONS_SQL = f"""
+WITH located AS (
+    SELECT station_id,
+           first(city ORDER BY latitude, longitude, city NULLS FIRST) AS city,
+           min(latitude) AS latitude,
+           first(longitude ORDER BY latitude, longitude) AS longitude
+    FROM stations
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    GROUP BY station_id
+),
+volume AS (
+    SELECT station_id, count(*) AS total_attempts, {cnt(FAILED)} AS failed_attempts
+    FROM swap_events GROUP BY station_id
+)
+SELECT l.station_id, l.city, l.latitude, l.longitude,
+       coalesce(v.total_attempts, 0) AS total_attempts,
+       {rate("v.failed_attempts", "v.total_attempts")} AS failure_rate_pct
+FROM located l LEFT JOIN volume v ON l.station_id = v.station_id
+"""
