@@ -9,6 +9,7 @@ to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -67,3 +68,9 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """Path of a report table below the shared output folder."""
     return posixpath.join(output_root(spark), *parts)
+
+
+def source_key(source_dir: str) -> str:
+    """Stable short folder name for a source folder, so outputs written from
+    different sources never mix."""
+    return hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:12]
