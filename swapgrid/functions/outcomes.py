@@ -49,6 +49,25 @@ def pct(numerator: Column, denominator: Column, digits: int | None = 2) -> Colum
     return F.round(value, digits) if digits is not None else value
 
 
+# Exact decimal type for rounded means: summing doubles can land a mean such as
+# (86.43 + 86.40) / 2 just below 86.415 and round it the wrong way.
+EXACT_DECIMAL = "decimal(38,12)"
+
+
+def rounded_mean(col: str | Column, digits: int = 2) -> Column:
+    """Mean of non-NULL values rounded half away from zero, computed in exact
+    decimal arithmetic and returned as DOUBLE (NULL when there are none)."""
+    value = F.col(col) if isinstance(col, str) else col
+    return F.round(F.avg(value.cast(EXACT_DECIMAL)), digits).cast("double")
+
+
+def rounded_ratio(numerator: Column, denominator: Column, digits: int = 2) -> Column:
+    """numerator / denominator in exact decimal arithmetic, rounded half away
+    from zero, as DOUBLE; NULL when the denominator is 0 or NULL."""
+    exact = numerator.cast(EXACT_DECIMAL) / F.nullif(denominator, F.lit(0))
+    return F.round(exact, digits).cast("double")
+
+
 def safe_div(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator, NULL when the denominator is 0 or NULL."""
     return numerator / F.nullif(denominator, F.lit(0))

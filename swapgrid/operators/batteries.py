@@ -8,7 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapgrid.functions.dates import band, parse_text_date
-from swapgrid.functions.outcomes import count_where, outcome_counts, pct
+from swapgrid.functions.outcomes import count_where, outcome_counts, pct, rounded_mean
+from swapgrid.functions.sqltext import (
+    ABANDON,
+    DONE,
+    FAILED,
+    NO_BATTERY,
+    SYS_ERROR,
+    cnt,
+    exact_mean,
+    rate,
+)
 
 DATE_COLUMNS = ("manufacture_date", "commission_date", "retired_date")
 DEFAULT_CUTOFF = dt.date(2025, 6, 30)
@@ -92,7 +102,7 @@ def battery_quality(batteries: DataFrame) -> DataFrame:
 
 
 def _mean(col: str, alias: str) -> Column:
-    return F.round(F.avg(col), 2).alias(alias)
+    return rounded_mean(col).alias(alias)
 
 
 def battery_health_overall(features: DataFrame) -> DataFrame:
@@ -189,7 +199,7 @@ def swap_outcomes_by_incoming_soh(swaps: DataFrame) -> DataFrame:
             "system_error_failures",
             "abandoned_attempts",
         ),
-        F.round(F.avg("queue_wait_sec"), 2).alias("avg_queue_wait_sec"),
+        rounded_mean("queue_wait_sec").alias("avg_queue_wait_sec"),
     ).select(
         "incoming_soh_category",
         "total_attempts",
@@ -272,3 +282,162 @@ def battery_soh_monthly_trend(features: DataFrame) -> DataFrame:
         F.coalesce(F.col("batteries"), F.lit(0)).alias("batteries"),
         "average_current_soh_pct",
     )
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+
+def _text_date_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(trim({col}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+        f"THEN try_strptime(trim({col}), '%Y-%m-%d')::DATE END"
+    )
+
+
+COERCE_BATTERY_COLUMNS_SQL = f"""
+SELECT battery_id, pack_type, supplier, manufacturing_lot,
+       {_text_date_sql("manufacture_date")} AS manufacture_date,
+       {_text_date_sql("commission_date")} AS commission_date,
+       {_text_date_sql("retired_date")} AS retired_date,
+       retirement_reason, rated_capacity_kwh, purchase_cost_inr, initial_soh_pct, current_soh_pct
+FROM batteries
+"""
+
+BATTERY_FEATURES_SQL = f"""
+WITH c AS ({COERCE_BATTERY_COLUMNS_SQL}),
+a AS (SELECT *, date_diff('day', commission_date, coalesce(retired_date, DATE '2025-06-30')) AS age
+      FROM c)
+SELECT battery_id, pack_type, supplier, manufacturing_lot, manufacture_date, commission_date,
+       retired_date, retirement_reason, rated_capacity_kwh, purchase_cost_inr, initial_soh_pct,
+       current_soh_pct,
+       current_soh_pct - initial_soh_pct AS soh_change_pct,
+       initial_soh_pct - current_soh_pct AS reported_degradation_pct,
+       CASE WHEN current_soh_pct IS NULL THEN 'Unknown'
+            WHEN current_soh_pct >= 90 THEN 'Excellent (90%+)'
+            WHEN current_soh_pct >= 80 THEN 'Good (80-89.9%)'
+            WHEN current_soh_pct >= 70 THEN 'Aging (70-79.9%)'
+            ELSE 'Critical (<70%)' END AS health_category,
+       CASE WHEN age >= 0 THEN age END::INT AS age_days
+FROM a
+"""
+
+BATTERY_QUALITY_SQL = f"""
+WITH c AS ({COERCE_BATTERY_COLUMNS_SQL})
+SELECT count(*) AS total_batteries,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT battery_id FROM batteries)) AS duplicate_battery_ids,
+       {cnt("initial_soh_pct IS NULL")} AS missing_initial_soh,
+       {cnt("current_soh_pct IS NULL")} AS missing_current_soh,
+       {cnt("initial_soh_pct < 0")} AS initial_soh_below_0,
+       {cnt("initial_soh_pct > 100")} AS initial_soh_above_100,
+       {cnt("current_soh_pct < 0")} AS current_soh_below_0,
+       {cnt("current_soh_pct > 100")} AS current_soh_above_100,
+       {cnt("initial_soh_pct - current_soh_pct < 0")} AS negative_reported_degradation,
+       {cnt("commission_date IS NULL")} AS missing_commission_date,
+       {cnt("retired_date < commission_date")} AS retired_before_commission
+FROM c
+"""
+
+BATTERY_HEALTH_OVERALL_SQL = f"""
+SELECT count(*) AS total_batteries, count(current_soh_pct) AS valid_current_soh,
+       {exact_mean("initial_soh_pct")} AS average_initial_soh_pct,
+       {exact_mean("current_soh_pct")} AS average_current_soh_pct,
+       {exact_mean("reported_degradation_pct")} AS average_reported_degradation_pct,
+       {cnt("current_soh_pct < 80")} AS batteries_below_80_soh,
+       {cnt("current_soh_pct < 70")} AS batteries_below_70_soh,
+       count(retired_date) AS retired_batteries,
+       {exact_mean("age_days")} AS average_age_days
+FROM ({BATTERY_FEATURES_SQL}) f
+"""
+
+BATTERY_HEALTH_DISTRIBUTION_SQL = f"""
+SELECT health_category, count(DISTINCT battery_id) AS battery_count,
+       {exact_mean("current_soh_pct")} AS average_current_soh_pct,
+       {exact_mean("initial_soh_pct")} AS average_initial_soh_pct,
+       {exact_mean("age_days")} AS average_age_days
+FROM ({BATTERY_FEATURES_SQL}) f GROUP BY 1
+"""
+
+BATTERY_HEALTH_BY_PACK_TYPE_SQL = f"""
+SELECT pack_type, count(DISTINCT battery_id) AS battery_count,
+       {exact_mean("initial_soh_pct")} AS average_initial_soh_pct,
+       {exact_mean("current_soh_pct")} AS average_current_soh_pct,
+       {exact_mean("reported_degradation_pct")} AS average_degradation_pct,
+       {exact_mean("age_days")} AS average_age_days,
+       count(retired_date) AS retired_batteries
+FROM ({BATTERY_FEATURES_SQL}) f GROUP BY 1
+"""
+
+BATTERY_HEALTH_BY_SUPPLIER_SQL = f"""
+SELECT supplier, count(DISTINCT battery_id) AS battery_count,
+       {exact_mean("initial_soh_pct")} AS average_initial_soh_pct,
+       {exact_mean("current_soh_pct")} AS average_current_soh_pct,
+       {exact_mean("reported_degradation_pct")} AS average_degradation_pct,
+       count(retired_date) AS retired_batteries
+FROM ({BATTERY_FEATURES_SQL}) f GROUP BY 1
+"""
+
+BATTERY_HEALTH_BY_LOT_SQL = f"""
+SELECT manufacturing_lot, supplier, count(*) AS battery_count,
+       {exact_mean("current_soh_pct")} AS average_current_soh_pct
+FROM batteries GROUP BY 1, 2
+"""
+
+BATTERY_RETIREMENT_REASONS_SQL = f"""
+SELECT retirement_reason, count(DISTINCT battery_id) AS retired_battery_count,
+       {exact_mean("current_soh_pct")} AS average_current_soh_pct,
+       {exact_mean("age_days")} AS average_age_days
+FROM ({BATTERY_FEATURES_SQL}) f WHERE retired_date IS NOT NULL GROUP BY 1
+"""
+
+SWAP_OUTCOMES_BY_INCOMING_SOH_SQL = f"""
+SELECT CASE WHEN soh_in_pct IS NULL THEN 'Unknown'
+            WHEN soh_in_pct < 70 THEN 'Below 70%'
+            WHEN soh_in_pct < 80 THEN '70-79.9%'
+            WHEN soh_in_pct < 90 THEN '80-89.9%'
+            ELSE '90%+' END AS incoming_soh_category,
+       count(*) AS total_attempts,
+       {cnt(DONE)} AS completed_swaps,
+       {cnt(FAILED)} AS failed_attempts,
+       {cnt(NO_BATTERY)} AS no_battery_failures,
+       {cnt(SYS_ERROR)} AS system_error_failures,
+       {cnt(ABANDON)} AS abandoned_attempts,
+       {rate(cnt(FAILED))} AS failure_rate_pct,
+       {exact_mean("queue_wait_sec")} AS avg_queue_wait_sec
+FROM swap_events GROUP BY 1
+"""
+
+BATTERY_USAGE_COUNTS_SQL = """
+WITH u AS (
+    SELECT battery_in_id AS battery_id, 1 AS i, 0 AS o FROM swap_events WHERE battery_in_id IS NOT NULL
+    UNION ALL
+    SELECT battery_out_id, 0, 1 FROM swap_events WHERE battery_out_id IS NOT NULL
+)
+SELECT battery_id, sum(i)::BIGINT AS incoming_appearances, sum(o)::BIGINT AS outgoing_appearances,
+       (sum(i) + sum(o))::BIGINT AS total_appearances
+FROM u GROUP BY 1
+"""
+
+BATTERY_USAGE_VS_SOH_SQL = f"""
+WITH p AS (
+    SELECT b.pack_type, coalesce(u.total_appearances, 0)::DOUBLE AS x, b.current_soh_pct AS y
+    FROM batteries b LEFT JOIN ({BATTERY_USAGE_COUNTS_SQL}) u ON b.battery_id = u.battery_id
+    WHERE b.current_soh_pct IS NOT NULL
+)
+SELECT pack_type, count(*) AS points,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN power(corr(x, y), 2) END AS r2
+FROM p GROUP BY 1 HAVING count(*) >= 3
+"""
+
+BATTERY_SOH_MONTHLY_TREND_SQL = f"""
+WITH f AS (
+    SELECT date_trunc('month', commission_date)::DATE AS month, current_soh_pct
+    FROM ({BATTERY_FEATURES_SQL}) x WHERE commission_date IS NOT NULL
+),
+cal AS (
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM f
+)
+SELECT cal.month, count(f.month) AS batteries, avg(f.current_soh_pct) AS average_current_soh_pct
+FROM cal LEFT JOIN f ON cal.month = f.month GROUP BY 1
+"""

@@ -83,3 +83,27 @@ def clean_station_hourly(telemetry: DataFrame) -> DataFrame:
     """Telemetry with one row per station-hour; invalid and conflicting rows
     left out."""
     return split_station_hourly(telemetry)[0]
+
+
+# Reference SQL (DuckDB) stating what the cleaned tables hold.
+
+CLEAN_SWAP_EVENTS_SQL = """
+SELECT *, date_trunc('month', event_ts)::DATE AS month
+FROM (SELECT DISTINCT * FROM swap_events) d
+WHERE event_id IS NOT NULL AND event_ts IS NOT NULL AND station_id IS NOT NULL
+  AND event_type IN ('swap_completed', 'failed_no_charged_battery', 'failed_system_error',
+                     'abandoned_queue', 'cancelled_by_rider')
+  AND event_ts >= TIMESTAMP '2024-01-01 00:00:00' AND event_ts < TIMESTAMP '2025-07-01 00:00:00'
+"""
+
+CLEAN_STATION_HOURLY_SQL = """
+WITH v AS (
+    SELECT DISTINCT * FROM station_hourly_status
+    WHERE station_id IS NOT NULL AND hour_start IS NOT NULL
+      AND date_trunc('hour', hour_start) = hour_start
+)
+SELECT * FROM v
+WHERE (station_id, hour_start) IN (
+    SELECT (station_id, hour_start) FROM v GROUP BY station_id, hour_start HAVING count(*) = 1
+)
+"""

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapgrid.functions.outcomes import (
+    EXACT_DECIMAL,
     count_where,
     is_abandoned_text,
     is_completed,
     month_start,
+    rounded_mean,
+    rounded_ratio,
     safe_div,
 )
+from swapgrid.functions.sqltext import DONE, cnt, exact_mean, exact_round
 
 DEFAULT_TARIFF_INR_PER_KWH = 9.0
 TOP_N = 15
@@ -26,7 +30,7 @@ def queue_wait_summary(swaps: DataFrame) -> DataFrame:
         (F.col("queue_wait_sec") / F.lit(60.0)).alias("w")
     )
     return minutes.agg(
-        F.round(F.avg("w"), 2).alias("mean_wait_min"),
+        rounded_mean("w").alias("mean_wait_min"),
         F.round(F.median("w"), 2).alias("median_wait_min"),
         F.round(F.percentile("w", 0.9), 2).alias("p90_wait_min"),
         F.count(F.lit(1)).alias("queue_records"),
@@ -117,27 +121,26 @@ def monthly_efficiency(
     tariff_inr_per_kwh: float = DEFAULT_TARIFF_INR_PER_KWH,
 ) -> DataFrame:
     """Revenue and grid energy cost per completed swap for the latest 15
-    months; energy is the month's summed telemetry grid_kwh."""
+    months; energy is the month's summed telemetry grid_kwh (summed exactly,
+    so the result does not depend on how rows are partitioned)."""
     energy = telemetry.groupBy(month_start("hour_start").alias("month")).agg(
-        F.sum("grid_kwh").alias("grid_kwh")
+        F.sum(F.col("grid_kwh").cast(EXACT_DECIMAL)).alias("grid_kwh")
     )
     months = monthly_kpis.filter(F.col("month").isNotNull()).select(
         "month", "completed_swaps", "completed_revenue_inr"
     )
     joined = months.join(energy, on="month", how="left")
-    cost = F.col("grid_kwh") * F.lit(tariff_inr_per_kwh)
+    cost = F.col("grid_kwh") * F.lit(tariff_inr_per_kwh).cast("decimal(12,4)")
     result = joined.select(
         "month",
         "completed_swaps",
         F.round("completed_revenue_inr", 2).alias("completed_revenue_inr"),
-        F.round(safe_div(F.col("completed_revenue_inr"), F.col("completed_swaps")), 2).alias(
+        rounded_ratio(F.col("completed_revenue_inr"), F.col("completed_swaps")).alias(
             "revenue_per_completed_swap_inr"
         ),
-        F.round("grid_kwh", 2).alias("grid_kwh"),
-        F.round(cost, 2).alias("energy_cost_inr"),
-        F.round(safe_div(cost, F.col("completed_swaps")), 2).alias(
-            "energy_cost_per_completed_swap_inr"
-        ),
+        F.round("grid_kwh", 2).cast("double").alias("grid_kwh"),
+        F.round(cost, 2).cast("double").alias("energy_cost_inr"),
+        rounded_ratio(cost, F.col("completed_swaps")).alias("energy_cost_per_completed_swap_inr"),
     )
     return result.orderBy(F.desc("month")).limit(TOP_N)
 
@@ -158,7 +161,9 @@ def station_efficiency_revenue(swaps: DataFrame) -> DataFrame:
             "station_id",
             "completed_swaps",
             F.round("revenue", 2).alias("completed_revenue_inr"),
-            F.round(per_swap, 2).alias("revenue_per_completed_swap_inr"),
+            rounded_ratio(F.col("revenue"), F.col("completed_swaps")).alias(
+                "revenue_per_completed_swap_inr"
+            ),
             per_swap.alias("rank_value"),
         )
         .orderBy(F.desc_nulls_last("rank_value"), F.asc("station_id"))
@@ -174,19 +179,109 @@ def station_efficiency_kwh(swaps: DataFrame, telemetry: DataFrame) -> DataFrame:
         .groupBy("station_id")
         .agg(F.count(F.lit(1)).alias("completed_swaps"))
     )
-    energy = telemetry.groupBy("station_id").agg(F.sum("grid_kwh").alias("grid_kwh"))
-    per_swap = F.col("grid_kwh") / F.col("completed_swaps")
+    energy = telemetry.groupBy("station_id").agg(
+        F.sum(F.col("grid_kwh").cast(EXACT_DECIMAL)).alias("grid_kwh")
+    )
     return (
         completed.join(energy, on="station_id", how="inner")
         .filter(F.col("grid_kwh").isNotNull())
         .select(
             "station_id",
             "completed_swaps",
-            F.round("grid_kwh", 3).alias("grid_kwh"),
-            F.round(per_swap, 3).alias("kwh_per_completed_swap"),
-            per_swap.alias("rank_value"),
+            F.round("grid_kwh", 3).cast("double").alias("grid_kwh"),
+            rounded_ratio(F.col("grid_kwh"), F.col("completed_swaps"), 3).alias(
+                "kwh_per_completed_swap"
+            ),
+            (F.col("grid_kwh") / F.col("completed_swaps")).alias("rank_value"),
         )
         .orderBy(F.asc("rank_value"), F.asc("station_id"))
         .limit(TOP_N)
         .drop("rank_value")
     )
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+QUEUE_WAIT_SUMMARY_SQL = f"""
+SELECT {exact_mean("w")} AS mean_wait_min, round(median(w), 2) AS median_wait_min,
+       round(quantile_cont(w, 0.9), 2) AS p90_wait_min, count(*) AS queue_records
+FROM (SELECT queue_wait_sec / 60.0 AS w FROM swap_events WHERE queue_wait_sec >= 0) q
+"""
+
+_ABANDONED_SQL = "coalesce(regexp_matches(lower(trim(event_type)), 'abandon|cancel'), false)"
+
+ABANDONMENT_BY_STATION_SQL = f"""
+SELECT station_id, count(*) FILTER (WHERE {_ABANDONED_SQL}) AS abandoned, count(*) AS total,
+       100.0::DOUBLE * count(*) FILTER (WHERE {_ABANDONED_SQL}) / count(*) AS abandonment_rate_pct
+FROM swap_events WHERE station_id IS NOT NULL GROUP BY 1
+ORDER BY abandonment_rate_pct DESC, station_id ASC LIMIT 15
+"""
+
+ABANDONMENT_BY_CITY_SQL = f"""
+SELECT s.city, count(*) FILTER (WHERE {_ABANDONED_SQL}) AS abandoned, count(*) AS total,
+       100.0::DOUBLE * count(*) FILTER (WHERE {_ABANDONED_SQL}) / count(*) AS abandonment_rate_pct
+FROM swap_events e JOIN stations s ON e.station_id = s.station_id
+WHERE s.city IS NOT NULL GROUP BY 1
+ORDER BY abandonment_rate_pct DESC, city ASC LIMIT 15
+"""
+
+ABANDONMENT_BY_WAIT_BAND_SQL = f"""
+WITH bands(wait_band, band_order) AS (
+    VALUES ('≤2', 1), ('2–5', 2), ('5–10', 3), ('10–20', 4), ('20–30', 5), ('30+', 6)
+),
+b AS (
+    SELECT CASE WHEN queue_wait_sec <= 2 THEN 1 WHEN queue_wait_sec <= 5 THEN 2
+                WHEN queue_wait_sec <= 10 THEN 3 WHEN queue_wait_sec <= 20 THEN 4
+                WHEN queue_wait_sec <= 30 THEN 5 ELSE 6 END AS band_order,
+           {_ABANDONED_SQL} AS a
+    FROM swap_events WHERE queue_wait_sec IS NOT NULL
+)
+SELECT bands.wait_band, bands.band_order::INT AS band_order,
+       100.0::DOUBLE * count(*) FILTER (WHERE b.a) / nullif(count(b.band_order), 0) AS abandonment_rate_pct
+FROM bands LEFT JOIN b ON bands.band_order = b.band_order
+GROUP BY 1, 2
+"""
+
+MONTHLY_EFFICIENCY_SQL = f"""
+WITH k AS (
+    SELECT date_trunc('month', event_ts)::DATE AS month, {cnt(DONE)} AS completed_swaps,
+           round(sum(amount_charged_inr) FILTER (WHERE {DONE}), 2) AS completed_revenue_inr
+    FROM swap_events WHERE event_ts IS NOT NULL GROUP BY 1
+),
+g AS (
+    SELECT date_trunc('month', hour_start)::DATE AS month,
+           sum(grid_kwh::DECIMAL(38,12)) AS grid_kwh
+    FROM station_hourly_status GROUP BY 1
+)
+SELECT k.month, k.completed_swaps, k.completed_revenue_inr,
+       {exact_round("k.completed_revenue_inr", "k.completed_swaps")} AS revenue_per_completed_swap_inr,
+       {exact_round("g.grid_kwh")} AS grid_kwh,
+       {exact_round("g.grid_kwh * 9")} AS energy_cost_inr,
+       {exact_round("g.grid_kwh * 9", "k.completed_swaps")} AS energy_cost_per_completed_swap_inr
+FROM k LEFT JOIN g ON k.month = g.month
+ORDER BY k.month DESC LIMIT 15
+"""
+
+STATION_EFFICIENCY_REVENUE_SQL = f"""
+WITH s AS (
+    SELECT station_id, {cnt(DONE)} AS completed_swaps,
+           sum(amount_charged_inr) FILTER (WHERE {DONE}) AS revenue
+    FROM swap_events WHERE station_id IS NOT NULL GROUP BY 1
+)
+SELECT station_id, completed_swaps, round(revenue, 2) AS completed_revenue_inr,
+       {exact_round("revenue", "completed_swaps")} AS revenue_per_completed_swap_inr
+FROM s ORDER BY revenue / nullif(completed_swaps, 0) DESC NULLS LAST, station_id ASC LIMIT 15
+"""
+
+STATION_EFFICIENCY_KWH_SQL = f"""
+WITH c AS (
+    SELECT station_id, count(*) AS completed_swaps FROM swap_events
+    WHERE {DONE} AND station_id IS NOT NULL GROUP BY 1
+),
+g AS (SELECT station_id, sum(grid_kwh::DECIMAL(38,12)) AS grid_kwh FROM station_hourly_status GROUP BY 1)
+SELECT c.station_id, c.completed_swaps, {exact_round("g.grid_kwh", "1", 3)} AS grid_kwh,
+       {exact_round("g.grid_kwh", "c.completed_swaps", 3)} AS kwh_per_completed_swap
+FROM c JOIN g ON c.station_id = g.station_id
+WHERE g.grid_kwh IS NOT NULL
+ORDER BY g.grid_kwh / c.completed_swaps ASC, c.station_id ASC LIMIT 15
+"""

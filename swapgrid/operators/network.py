@@ -12,8 +12,9 @@ from swapgrid.functions.outcomes import (
     month_start,
     outcome_counts,
     pct,
+    rounded_mean,
 )
-from swapgrid.functions.sqltext import ABANDON, DONE, FAILED, cnt, rate
+from swapgrid.functions.sqltext import ABANDON, DONE, FAILED, cnt, exact_mean, rate
 from swapgrid.operators.rollups import (
     avg_wait,
     outcome_rollup,
@@ -59,7 +60,7 @@ def monthly_network_kpis(swaps: DataFrame) -> DataFrame:
                 "cancelled_attempts",
             ),
             completed_revenue(),
-            F.round(F.avg("queue_wait_sec"), 2).alias("avg_queue_wait_sec"),
+            rounded_mean("queue_wait_sec").alias("avg_queue_wait_sec"),
             F.median("queue_wait_sec").alias("median_queue_wait_sec"),
         )
         .select(
@@ -231,7 +232,7 @@ SELECT date_trunc('month', event_ts)::DATE AS month,
        {rate(cnt(FAILED))} AS failure_rate_pct,
        {rate(cnt(ABANDON))} AS abandonment_rate_pct,
        round(sum(amount_charged_inr) FILTER (WHERE {DONE}), 2) AS completed_revenue_inr,
-       round(avg(queue_wait_sec), 2) AS avg_queue_wait_sec,
+       {exact_mean("queue_wait_sec")} AS avg_queue_wait_sec,
        median(queue_wait_sec) AS median_queue_wait_sec
 FROM swap_events
 GROUP BY 1
@@ -246,14 +247,14 @@ _PAIRED_MEASURES = f"""
 CITY_NETWORK_KPIS_SQL = f"""
 SELECT s.city, {_PAIRED_MEASURES},
        round(sum(e.amount_charged_inr) FILTER (WHERE {DONE}), 2) AS completed_revenue_inr,
-       round(avg(e.queue_wait_sec), 2) AS avg_queue_wait_sec
+       {exact_mean("e.queue_wait_sec")} AS avg_queue_wait_sec
 FROM swap_events e LEFT JOIN stations s ON e.station_id = s.station_id
 GROUP BY s.city
 """
 
 STATION_NETWORK_KPIS_SQL = f"""
 SELECT e.station_id, s.city, {_PAIRED_MEASURES},
-       round(avg(e.queue_wait_sec), 2) AS avg_queue_wait_sec,
+       {exact_mean("e.queue_wait_sec")} AS avg_queue_wait_sec,
        round(sum(e.amount_charged_inr) FILTER (WHERE {DONE}), 2) AS completed_revenue_inr
 FROM swap_events e LEFT JOIN stations s ON e.station_id = s.station_id
 GROUP BY e.station_id, s.city

@@ -15,6 +15,8 @@ from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZTyp
 
 from swapgrid.functions.dates import parse_text_date
 from swapgrid.functions.outcomes import clean_label, count_where, is_completed, pct
+from swapgrid.functions.sqltext import cnt
+from swapgrid.sources.schemas import SCHEMAS
 
 PERIOD_START = dt.datetime(2024, 1, 1)
 PERIOD_END = dt.datetime(2025, 7, 1)
@@ -457,3 +459,176 @@ def quality_long_table(
             melt("timestamp_range", ts_range, ["before_expected_period", "after_expected_period"]),
         ]
     )
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+DATASET_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, count(*) AS row_count FROM {name}" for name in SCHEMAS
+)
+
+
+def _profile_sql(name: str) -> str:
+    cols = SCHEMAS[name].fieldNames()
+    nulls = " + ".join(f"({c} IS NULL)::BIGINT" for c in cols)
+    return (
+        f"SELECT '{name}' AS dataset, count(*) AS rows, {len(cols)}::INT AS columns, "
+        f"coalesce(sum({nulls}), 0)::BIGINT AS missing_cells, "
+        f"round(100.0::DOUBLE * coalesce(sum({nulls}), 0) / nullif(count(*) * {len(cols)}, 0), 2) "
+        f"AS missing_percentage, "
+        f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS duplicate_rows "
+        f"FROM {name}"
+    )
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(name) for name in SCHEMAS)
+
+SWAP_EVENTS_QUALITY_SQL = f"""
+SELECT count(*) AS total_rows,
+       count(DISTINCT event_id) AS unique_event_ids,
+       count(*) - count(DISTINCT event_id) AS duplicate_event_ids,
+       {cnt("event_id IS NULL")} AS missing_event_ids,
+       {cnt("rider_id IS NULL")} AS missing_rider_ids,
+       {cnt("station_id IS NULL")} AS missing_station_ids,
+       {cnt("event_ts IS NULL")} AS missing_timestamps,
+       {cnt("event_type IS NULL")} AS missing_event_types,
+       {cnt("queue_wait_sec < 0")} AS negative_queue_waits,
+       {cnt("km_since_last_swap < 0")} AS negative_km_readings,
+       {cnt("km_since_last_swap > 300")} AS unusually_high_km_readings,
+       {cnt("soc_in_pct < 0 OR soc_in_pct > 100")} AS invalid_soc_in,
+       {cnt("soc_out_pct < 0 OR soc_out_pct > 100")} AS invalid_soc_out,
+       {cnt("soh_in_pct < 0 OR soh_in_pct > 100")} AS invalid_soh_in,
+       {cnt("soh_out_pct < 0 OR soh_out_pct > 100")} AS invalid_soh_out,
+       {cnt("amount_charged_inr < 0")} AS negative_charges,
+       {cnt("discount_inr < 0")} AS negative_discounts,
+       {cnt("event_type = 'swap_completed' AND battery_out_id IS NULL")} AS completed_without_output_battery
+FROM swap_events
+"""
+
+EVENT_TYPE_DISTRIBUTION_SQL = """
+SELECT event_type, count(*) AS event_count,
+       round(100.0::DOUBLE * count(*) / sum(count(*)) OVER (), 2) AS percentage
+FROM swap_events GROUP BY event_type
+"""
+
+TIMESTAMP_RANGE_SQL = f"""
+SELECT min(event_ts) AS earliest_event, max(event_ts) AS latest_event,
+       {cnt("event_ts < TIMESTAMP '2024-01-01 00:00:00'")} AS before_expected_period,
+       {cnt("event_ts >= TIMESTAMP '2025-07-01 00:00:00'")} AS after_expected_period
+FROM swap_events
+"""
+
+STATION_TELEMETRY_QUALITY_SQL = f"""
+SELECT count(*) AS total_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT station_id, hour_start
+                   FROM station_hourly_status
+                   WHERE station_id IS NOT NULL AND hour_start IS NOT NULL)) AS duplicate_station_hours,
+       {cnt("station_id IS NULL")} AS missing_station_ids,
+       {cnt("hour_start IS NULL")} AS missing_timestamps,
+       {cnt("outage_minutes < 0 OR outage_minutes > 60")} AS invalid_outage_minutes,
+       {cnt("chargers_online < 0")} AS negative_chargers_online,
+       {cnt("packs_quarantined < 0")} AS negative_quarantined_packs,
+       {cnt("grid_kwh < 0")} AS negative_grid_energy,
+       {cnt("cabinet_temp_c < ambient_temp_c")} AS cabinet_cooler_than_ambient
+FROM station_hourly_status
+"""
+
+REFERENCE_INTEGRITY_SQL = """
+SELECT 'Unknown rider IDs' AS check_name, count(*) AS issue_count FROM swap_events
+WHERE rider_id IS NOT NULL AND rider_id NOT IN (SELECT rider_id FROM riders WHERE rider_id IS NOT NULL)
+UNION ALL
+SELECT 'Unknown station IDs', count(*) FROM swap_events
+WHERE station_id IS NOT NULL
+  AND station_id NOT IN (SELECT station_id FROM stations WHERE station_id IS NOT NULL)
+UNION ALL
+SELECT 'Unknown incoming battery IDs', count(*) FROM swap_events
+WHERE battery_in_id IS NOT NULL
+  AND battery_in_id NOT IN (SELECT battery_id FROM batteries WHERE battery_id IS NOT NULL)
+UNION ALL
+SELECT 'Unknown outgoing battery IDs', count(*) FROM swap_events
+WHERE battery_out_id IS NOT NULL
+  AND battery_out_id NOT IN (SELECT battery_id FROM batteries WHERE battery_id IS NOT NULL)
+"""
+
+STATION_REFERENCE_DUPLICATES_SQL = """
+SELECT station_id, count(*) AS reference_rows FROM stations
+GROUP BY station_id HAVING count(*) > 1
+"""
+
+RIDER_MASTER_COVERAGE_SQL = """
+WITH m AS (SELECT DISTINCT rider_id FROM riders WHERE rider_id IS NOT NULL),
+     e AS (SELECT DISTINCT rider_id FROM swap_events WHERE rider_id IS NOT NULL)
+SELECT (SELECT count(*) FROM riders) AS master_rows,
+       (SELECT count(*) FROM m) AS unique_master_riders,
+       (SELECT count(*) FROM e) AS unique_event_riders,
+       (SELECT count(*) FROM e WHERE rider_id NOT IN (SELECT rider_id FROM m))
+           AS event_riders_missing_from_master,
+       (SELECT count(*) FROM m WHERE rider_id NOT IN (SELECT rider_id FROM e))
+           AS master_riders_without_events
+"""
+
+_ID_TABLES = (
+    "swap_events",
+    "station_hourly_status",
+    "stations",
+    "riders",
+    "batteries",
+    "support_tickets",
+    "fleet_partners",
+)
+
+IDENTIFIER_UNIQUENESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, '{c}' AS column_name, count({c}) AS non_null_values, "
+    f"count(DISTINCT {c}) AS unique_values, count({c}) - count(DISTINCT {c}) AS duplicate_values "
+    f"FROM {name}"
+    for name in _ID_TABLES
+    for c in SCHEMAS[name].fieldNames()
+    if c.endswith("_id")
+)
+
+SOURCE_RANGE_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dataset, '{c}' AS column_name, '{check}' AS \"check\", "
+    f"{cnt(pred)} AS violations FROM {t}"
+    for t, c, check, pred in (
+        ("swap_events", "km_since_last_swap", "negative", "km_since_last_swap < 0"),
+        ("swap_events", "soc_in_pct", "outside_0_100", "soc_in_pct < 0 OR soc_in_pct > 100"),
+        ("swap_events", "soc_out_pct", "outside_0_100", "soc_out_pct < 0 OR soc_out_pct > 100"),
+        ("swap_events", "soh_in_pct", "outside_0_100", "soh_in_pct < 0 OR soh_in_pct > 100"),
+        ("swap_events", "soh_out_pct", "outside_0_100", "soh_out_pct < 0 OR soh_out_pct > 100"),
+        ("stations", "latitude", "outside_90", "abs(latitude) > 90"),
+        ("stations", "longitude", "outside_180", "abs(longitude) > 180"),
+    )
+)
+
+
+def _text_date_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_matches(trim({col}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+        f"THEN try_strptime(trim({col}), '%Y-%m-%d')::DATE END"
+    )
+
+
+_AS_OF_SQL = "TIMESTAMP '2025-07-01 00:00:00'"
+
+TIMESTAMP_PARSE_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dataset, '{c}' AS column_name, {cnt(f'({v}) IS NULL')} AS unparsed_values, "
+    f"{cnt(f'CAST({v} AS TIMESTAMP) > {_AS_OF_SQL}')} AS future_values FROM {t}"
+    for t, c, v in (
+        ("swap_events", "event_ts", "event_ts"),
+        ("station_hourly_status", "hour_start", "hour_start"),
+        ("stations", "opened_date", "opened_date"),
+        ("riders", "signup_date", "signup_date"),
+        ("batteries", "manufacture_date", _text_date_sql("manufacture_date")),
+        ("batteries", "commission_date", _text_date_sql("commission_date")),
+        ("batteries", "retired_date", _text_date_sql("retired_date")),
+        ("support_tickets", "created_ts", "created_ts"),
+        ("support_tickets", "resolved_ts", "resolved_ts"),
+    )
+)
+
+FIRMWARE_TIMESTAMP_SPAN_SQL = """
+SELECT coalesce(nullif(trim(station_firmware), ''), 'Unknown') AS firmware,
+       count(*) AS events, count(DISTINCT station_id) AS stations,
+       min(event_ts) AS first_seen, max(event_ts) AS last_seen
+FROM swap_events GROUP BY 1
+"""

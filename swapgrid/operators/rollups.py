@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapgrid.functions.outcomes import is_completed, outcome_counts
+from swapgrid.functions.outcomes import EXACT_DECIMAL, is_completed, outcome_counts, rounded_ratio
 
 COUNT_MEASURES = (
     "total_attempts",
@@ -33,7 +33,7 @@ def outcome_rollup(swaps: DataFrame, *keys: str | Column) -> DataFrame:
     and the sum of non-NULL completed amounts (NULL when there is none)."""
     return swaps.groupBy(*keys).agg(
         *outcome_counts(*COUNT_MEASURES),
-        F.sum("queue_wait_sec").alias("wait_sum"),
+        F.sum(F.col("queue_wait_sec").cast(EXACT_DECIMAL)).alias("wait_sum"),
         F.count("queue_wait_sec").alias("wait_n"),
         F.sum(F.when(is_completed(), F.col("amount_charged_inr"))).alias("revenue_sum"),
     )
@@ -54,7 +54,7 @@ def resum(paired: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def avg_wait(digits: int = 2) -> Column:
-    return F.round(F.col("wait_sum") / F.nullif(F.col("wait_n"), F.lit(0)), digits)
+    return rounded_ratio(F.col("wait_sum"), F.col("wait_n"), digits)
 
 
 def revenue(digits: int = 2) -> Column:

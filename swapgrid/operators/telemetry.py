@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from swapgrid.functions.dates import band
 from swapgrid.functions.outcomes import hour_start, outcome_counts, pct
+from swapgrid.functions.sqltext import ABANDON, DONE, FAILED, NO_BATTERY, SYS_ERROR, cnt, rate
 
 STATION_HOUR_MEASURES = (
     "total_attempts",
@@ -183,3 +184,83 @@ def failure_by_inventory_and_outage(analysis: DataFrame) -> DataFrame:
         [("inventory_group", inventory_group()), ("outage_group", outage_group())],
         (),
     )
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+
+STATION_HOUR_SWAPS_SQL = f"""
+SELECT station_id, date_trunc('hour', event_ts) AS hour_start,
+       count(*) AS total_attempts,
+       {cnt(FAILED)} AS failed_attempts,
+       {cnt(NO_BATTERY)} AS no_battery_failures,
+       {cnt(SYS_ERROR)} AS system_error_failures,
+       {cnt(DONE)} AS completed_swaps,
+       {cnt(ABANDON)} AS abandoned_attempts
+FROM swap_events GROUP BY 1, 2
+"""
+
+STATION_HOUR_ANALYSIS_SQL = f"""
+SELECT s.*, {", ".join("t." + c for c in TELEMETRY_COLUMNS)},
+       CASE WHEN t.station_id IS NULL THEN 0 ELSE 1 END::INT AS telemetry_matched
+FROM ({STATION_HOUR_SWAPS_SQL}) s
+LEFT JOIN station_hourly_status t
+  ON s.station_id = t.station_id AND s.hour_start = t.hour_start
+"""
+
+TELEMETRY_JOIN_VALIDATION_SQL = f"""
+SELECT coalesce(sum(total_attempts), 0)::BIGINT AS total_attempts,
+       coalesce(sum(failed_attempts), 0)::BIGINT AS failed_attempts,
+       count(*) AS station_hour_rows,
+       coalesce(sum(telemetry_matched), 0)::BIGINT AS matched_station_hours,
+       round(100.0::DOUBLE * sum(telemetry_matched) / nullif(count(*), 0), 2) AS telemetry_match_pct
+FROM ({STATION_HOUR_ANALYSIS_SQL}) a
+"""
+
+_INVENTORY_SQL = """CASE WHEN charged_2w_avg IS NULL THEN 'Unknown'
+     WHEN charged_2w_avg < 3 THEN 'Low: below 3'
+     WHEN charged_2w_avg < 6 THEN 'Moderate: 3 to below 6'
+     ELSE 'High: 6 or more' END"""
+_OUTAGE_SQL = """CASE WHEN outage_minutes IS NULL THEN 'Unknown'
+     WHEN outage_minutes = 0 THEN 'No outage'
+     WHEN outage_minutes <= 15 THEN '1-15 outage minutes'
+     WHEN outage_minutes <= 30 THEN '16-30 outage minutes'
+     ELSE 'More than 30 outage minutes' END"""
+_QUARANTINE_SQL = """CASE WHEN packs_quarantined IS NULL THEN 'Unknown'
+     WHEN packs_quarantined = 0 THEN 'No quarantined packs'
+     WHEN packs_quarantined <= 2 THEN '1-2 quarantined packs'
+     ELSE 'More than 2 quarantined packs' END"""
+_TEMPERATURE_SQL = """CASE WHEN ambient_temp_c IS NULL THEN 'Unknown'
+     WHEN ambient_temp_c < 20 THEN 'Below 20 C'
+     WHEN ambient_temp_c < 30 THEN '20-29.9 C'
+     WHEN ambient_temp_c < 40 THEN '30-39.9 C'
+     ELSE '40 C or above' END"""
+
+
+def _condition_sql(groups: list[tuple[str, str]], extra: tuple[str, ...]) -> str:
+    keys = ", ".join(f"{expr} AS {name}" for name, expr in groups)
+    sums = "".join(f", sum({m})::BIGINT AS {m}" for m in extra)
+    return f"""
+SELECT {keys}, count(*) AS station_hours,
+       sum(total_attempts)::BIGINT AS total_attempts,
+       sum(failed_attempts)::BIGINT AS failed_attempts,
+       {rate("sum(failed_attempts)", "sum(total_attempts)")} AS failure_rate_pct{sums}
+FROM ({STATION_HOUR_ANALYSIS_SQL}) a
+GROUP BY {", ".join(str(i + 1) for i in range(len(groups)))}
+"""
+
+
+FAILURE_BY_INVENTORY_SQL = _condition_sql(
+    [("inventory_group", _INVENTORY_SQL)], ("no_battery_failures", "completed_swaps")
+)
+FAILURE_BY_OUTAGE_SQL = _condition_sql(
+    [("outage_group", _OUTAGE_SQL)], ("system_error_failures", "no_battery_failures")
+)
+FAILURE_BY_QUARANTINE_SQL = _condition_sql(
+    [("quarantine_group", _QUARANTINE_SQL)], ("no_battery_failures",)
+)
+FAILURE_BY_TEMPERATURE_SQL = _condition_sql(
+    [("temperature_group", _TEMPERATURE_SQL)], ("system_error_failures", "no_battery_failures")
+)
+FAILURE_BY_INVENTORY_AND_OUTAGE_SQL = _condition_sql(
+    [("inventory_group", _INVENTORY_SQL), ("outage_group", _OUTAGE_SQL)], ()
+)

@@ -216,3 +216,57 @@ def streaming_dedup_swap_events(
     )
     query.awaitTermination()
     return spark.read.schema(SWAP_EVENTS).parquet(table)
+
+
+# Reference SQL (DuckDB) for the final state of each stream over a whole table.
+
+STREAMING_STATION_HOUR_SWAPS_SQL = """
+SELECT station_id, date_trunc('hour', event_ts) AS hour_start,
+       count(*) AS total_attempts,
+       count(*) FILTER (WHERE event_type IN ('failed_no_charged_battery', 'failed_system_error'))
+           AS failed_attempts,
+       count(*) FILTER (WHERE event_type = 'failed_no_charged_battery') AS no_battery_failures,
+       count(*) FILTER (WHERE event_type = 'failed_system_error') AS system_error_failures,
+       count(*) FILTER (WHERE event_type = 'swap_completed') AS completed_swaps,
+       count(*) FILTER (WHERE event_type = 'abandoned_queue') AS abandoned_attempts
+FROM swap_events WHERE event_ts IS NOT NULL AND station_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAMING_MONTHLY_KPIS_SQL = """
+SELECT date_trunc('month', event_ts)::DATE AS month,
+       count(*) AS total_attempts,
+       count(*) FILTER (WHERE event_type = 'swap_completed') AS completed_swaps,
+       count(*) FILTER (WHERE event_type IN ('failed_no_charged_battery', 'failed_system_error'))
+           AS failed_attempts,
+       count(*) FILTER (WHERE event_type = 'abandoned_queue') AS abandoned_attempts,
+       count(*) FILTER (WHERE event_type = 'cancelled_by_rider') AS cancelled_attempts,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE event_type IN
+             ('failed_no_charged_battery', 'failed_system_error')) / count(*), 2) AS failure_rate_pct,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE event_type = 'abandoned_queue') / count(*), 2)
+           AS abandonment_rate_pct,
+       round(sum(amount_charged_inr) FILTER (WHERE event_type = 'swap_completed'), 2)
+           AS completed_revenue_inr
+FROM swap_events WHERE event_ts IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_SWAP_QUALITY_COUNTERS_SQL = """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE event_id IS NULL) AS missing_event_ids,
+       count(*) FILTER (WHERE rider_id IS NULL) AS missing_rider_ids,
+       count(*) FILTER (WHERE station_id IS NULL) AS missing_station_ids,
+       count(*) FILTER (WHERE event_ts IS NULL) AS missing_timestamps,
+       count(*) FILTER (WHERE event_type IS NULL) AS missing_event_types,
+       count(*) FILTER (WHERE queue_wait_sec < 0) AS negative_queue_waits,
+       count(*) FILTER (WHERE km_since_last_swap < 0) AS negative_km_readings,
+       count(*) FILTER (WHERE km_since_last_swap > 300) AS unusually_high_km_readings,
+       count(*) FILTER (WHERE soc_in_pct < 0 OR soc_in_pct > 100) AS invalid_soc_in,
+       count(*) FILTER (WHERE soc_out_pct < 0 OR soc_out_pct > 100) AS invalid_soc_out,
+       count(*) FILTER (WHERE soh_in_pct < 0 OR soh_in_pct > 100) AS invalid_soh_in,
+       count(*) FILTER (WHERE soh_out_pct < 0 OR soh_out_pct > 100) AS invalid_soh_out,
+       count(*) FILTER (WHERE amount_charged_inr < 0) AS negative_charges,
+       count(*) FILTER (WHERE discount_inr < 0) AS negative_discounts,
+       count(*) FILTER (WHERE event_type = 'swap_completed' AND battery_out_id IS NULL)
+           AS completed_without_output_battery
+FROM swap_events
+"""
