@@ -419,15 +419,23 @@ def firmware_timestamp_span(swaps: DataFrame) -> DataFrame:
 def table_schema_catalog(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Column names and Spark SQL type names of every table, one row each.
 
-    Built from table schemas (metadata only, a few rows per table)."""
+    Built from table schemas (metadata only, a few rows per table) as a
+    literal array expanded on the JVM side."""
     rows = [
-        (name, field.name, position, field.dataType.simpleString())
+        F.struct(
+            F.lit(name).alias("dataset"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).cast("int").alias("ordinal"),
+            F.lit(field.dataType.simpleString()).alias("column_type"),
+        )
         for name, df in tables.items()
         for position, field in enumerate(df.schema.fields, start=1)
     ]
-    return spark.createDataFrame(
-        rows, "dataset string, column_name string, ordinal int, column_type string"
-    )
+    if not rows:
+        return spark.createDataFrame(
+            [], "dataset string, column_name string, ordinal int, column_type string"
+        )
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def quality_long_table(

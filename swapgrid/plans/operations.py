@@ -24,19 +24,18 @@ from swapgrid.streaming import swap_stream
 # Findings -------------------------------------------------------------------
 
 
-def _segment_summary(swaps: DataFrame) -> DataFrame:
-    return riders.rider_segment_summary(riders.rider_segments(riders.rider_activity_metrics(swaps)))
+def _segment_summary(activity: DataFrame) -> DataFrame:
+    return riders.rider_segment_summary(riders.rider_segments(activity))
 
 
-def _churn_summary(swaps: DataFrame) -> DataFrame:
-    details = riders.rider_churn_details(
-        riders.rider_activity_metrics(swaps), riders.analysis_end(swaps)
-    )
+def _churn_summary(swaps: DataFrame, activity: DataFrame) -> DataFrame:
+    details = riders.rider_churn_details(activity, riders.analysis_end(swaps))
     return riders.rider_churn_summary(details)
 
 
 def segment_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.segment_findings(_segment_summary(SourceTables(spark, source_dir).swap_events))
+    swaps = SourceTables(spark, source_dir).swap_events
+    return insights.segment_findings(_segment_summary(riders.rider_activity_metrics(swaps)))
 
 
 def growth_findings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,16 +49,22 @@ def cohort_findings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inactivity_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return insights.inactivity_findings(_churn_summary(SourceTables(spark, source_dir).swap_events))
+    swaps = SourceTables(spark, source_dir).swap_events
+    return insights.inactivity_findings(_churn_summary(swaps, riders.rider_activity_metrics(swaps)))
+
 
+def findings_table(swaps: DataFrame, activity: DataFrame | None = None) -> DataFrame:
+    """Engagement, growth, cohort and inactivity findings in one table.
 
-def findings_table(swaps: DataFrame) -> DataFrame:
-    """Engagement, growth, cohort and inactivity findings in one table."""
+    ``activity`` (rider_activity_metrics of ``swaps``) may be passed in when
+    it is already materialized, so both rider-level findings reuse it."""
+    if activity is None:
+        activity = riders.rider_activity_metrics(swaps)
     return insights.union_findings(
-        insights.segment_findings(_segment_summary(swaps)),
+        insights.segment_findings(_segment_summary(activity)),
         insights.growth_findings(riders.monthly_active_riders(swaps)),
         insights.cohort_findings(riders.rider_cohort_retention(swaps)),
-        insights.inactivity_findings(_churn_summary(swaps)),
+        insights.inactivity_findings(_churn_summary(swaps, activity)),
     )
 
 

@@ -26,7 +26,7 @@ from swapgrid.operators import (
 from swapgrid.plans.operations import findings_table, headline_table
 from swapgrid.session import output_path, source_key
 from swapgrid.sources.schemas import TABLE_NAMES
-from swapgrid.sources.sinks import export_tables, write_table, written_table
+from swapgrid.sources.sinks import export_tables, write_tables, written_table
 from swapgrid.sources.tables import SourceTables, try_read_table
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,7 @@ def _folder(spark: SparkSession, report: str, source_dir: str) -> str:
 
 
 def _write_all(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> None:
-    for name, df in tables.items():
-        write_table(df, posixpath.join(folder, name))
+    write_tables(tables, folder)
 
 
 def _main(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
@@ -199,7 +198,8 @@ def rider_retention_report(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, riders.rider_activity_metrics(swaps), posixpath.join(folder, "rider_activity_metrics")
     )
     segments = riders.rider_segments(activity)
-    details = riders.rider_churn_details(activity, end_date.scalar())
+    end = end_date.first()["analysis_end_date"]
+    details = riders.rider_churn_details(activity, F.lit(end))
     retention = riders.rider_cohort_retention(swaps)
     _write_all(
         spark,
@@ -221,8 +221,11 @@ def rider_retention_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def rider_insights_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return the combined findings table."""
     folder = _folder(spark, "rider_insights", source_dir)
-    findings = findings_table(SourceTables(spark, source_dir).swap_events)
-    return _main(spark, folder, "findings", findings)
+    swaps = SourceTables(spark, source_dir).swap_events
+    activity = written_table(
+        spark, riders.rider_activity_metrics(swaps), posixpath.join(folder, "rider_activity_metrics")
+    )
+    return _main(spark, folder, "findings", findings_table(swaps, activity))
 
 
 def station_failure_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
