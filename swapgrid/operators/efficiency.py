@@ -16,6 +16,7 @@ from swapgrid.functions.outcomes import (
     safe_div,
 )
 from swapgrid.functions.sqltext import DONE, cnt, exact_mean, exact_round
+from swapgrid.operators.quantiles import exact_percentiles
 
 DEFAULT_TARIFF_INR_PER_KWH = 9.0
 TOP_N = 15
@@ -29,11 +30,19 @@ def queue_wait_summary(swaps: DataFrame) -> DataFrame:
     minutes = swaps.filter(F.col("queue_wait_sec") >= 0).select(
         (F.col("queue_wait_sec") / F.lit(60.0)).alias("w")
     )
-    return minutes.agg(
+    # Exact quantiles by bucket refinement: a global percentile aggregate
+    # would merge every distinct wait in one task.
+    quantiles = exact_percentiles(minutes, [], "w", {"median": 0.5, "p90": 0.9})
+    totals = minutes.agg(
         rounded_mean("w").alias("mean_wait_min"),
-        F.round(F.median("w"), 2).alias("median_wait_min"),
-        F.round(F.percentile("w", 0.9), 2).alias("p90_wait_min"),
         F.count(F.lit(1)).alias("queue_records"),
+        F.lit(0).alias("_one"),
+    )
+    return totals.join(quantiles.withColumn("_one", F.lit(0)), "_one", "left").select(
+        "mean_wait_min",
+        F.round("median", 2).alias("median_wait_min"),
+        F.round("p90", 2).alias("p90_wait_min"),
+        "queue_records",
     )
 
 

@@ -15,6 +15,7 @@ from swapgrid.functions.outcomes import (
     rounded_mean,
 )
 from swapgrid.functions.sqltext import ABANDON, DONE, FAILED, cnt, exact_mean, rate
+from swapgrid.operators.quantiles import join_null_safe, exact_percentiles
 from swapgrid.operators.rollups import (
     avg_wait,
     outcome_rollup,
@@ -44,13 +45,13 @@ def monthly_network_kpis(swaps: DataFrame) -> DataFrame:
     attempts, outcomes, failure and abandonment rates, completed revenue, mean
     and exact median queue wait.
 
-    The exact median keeps one value-to-count map per month; its size grows
-    with the number of distinct waits, not with rows.  For months too large
-    for that, ``approx.approx_monthly_queue_wait_quantiles`` is the bounded
-    alternative.
+    The exact median is found by bucket refinement over (month, wait, count)
+    rows (``quantiles.exact_percentiles``), so no task holds a month's waits.
     """
-    return (
-        swaps.groupBy(month_start().alias("month"))
+    months = swaps.withColumn("month", month_start())
+    medians = exact_percentiles(months, ["month"], "queue_wait_sec", {"median_queue_wait_sec": 0.5})
+    totals = (
+        months.groupBy("month")
         .agg(
             *outcome_counts(
                 "total_attempts",
@@ -61,8 +62,10 @@ def monthly_network_kpis(swaps: DataFrame) -> DataFrame:
             ),
             completed_revenue(),
             rounded_mean("queue_wait_sec").alias("avg_queue_wait_sec"),
-            F.median("queue_wait_sec").alias("median_queue_wait_sec"),
         )
+    )
+    return (
+        join_null_safe(totals, medians, ["month"], "left")
         .select(
             "month",
             "total_attempts",
