@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ALL = "_all_rows"
@@ -35,80 +35,110 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def _bounded(vc: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
-    return join_null_safe(vc, targets, keys).where(
-        (F.col("_v") >= F.col("_a")) & (F.col("_v") <= F.col("_b"))
-    )
+def _ensure_checkpoint_dir(spark) -> None:
+    """Use the session's ``spark.checkpoint.dir`` for reliable checkpoints;
+    the folder must be shared storage the whole cluster can read."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise ValueError("exact percentiles need spark.checkpoint.dir (a shared folder)")
+        sc.setCheckpointDir(folder)
+
+
+def _keys_sql(keys: list[str], alias: str | None = None) -> str:
+    prefix = f"{alias}." if alias else ""
+    return ", ".join(f"{prefix}`{k}`" for k in keys)
+
+
+def _on_keys(left: str, right: str, keys: list[str]) -> str:
+    return " AND ".join(f"{left}.`{k}` <=> {right}.`{k}`" for k in keys)
 
 
 def exact_percentiles(
     df: DataFrame,
     keys: list[str],
-    value: str | Column,
+    value: str,
     percentiles: dict[str, float],
     levels: int = 2,
     buckets: int = 4096,
 ) -> DataFrame:
-    """One row per group of ``keys`` with a non-NULL value: the keys and one
-    DOUBLE column per entry of ``percentiles`` (name -> fraction in [0, 1]).
+    """One row per group of ``keys`` with a non-NULL ``value``: the keys and
+    one DOUBLE column per entry of ``percentiles`` (name -> fraction in [0, 1]).
 
     Groups whose values are all NULL are absent; join the result to the
-    group's other aggregates with a left join.
+    group's other aggregates with a left join.  The roll-up is checkpointed
+    (a job runs when this is called); the refinement steps are one SQL
+    statement over it, so the plan is analysed once.
     """
-    keys = list(keys) or [_ALL]
-    v = F.col(value) if isinstance(value, str) else value
-    base = df if keys != [_ALL] else df.withColumn(_ALL, F.lit(0))
-    vc = (
-        base.select(*keys, v.cast("double").alias("_v"))
+    spark = df.sparkSession
+    no_keys = not keys
+    keys = [_ALL] if no_keys else list(keys)
+    src = df.withColumn(_ALL, F.lit(0)) if no_keys else df
+    k = _keys_sql(keys)
+    positions = {name: f"({float(p)!r}D * (s._n - 1))" for name, p in percentiles.items()}
+    ranks = ", ".join(
+        [f"floor({pos})" for pos in positions.values()] + [f"ceil({pos})" for pos in positions.values()]
+    )
+    running = f"PARTITION BY {_keys_sql(keys, 'x')}, x._r ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    # The (group, value, count) roll-up is read by every refinement step; a
+    # reliable checkpoint computes it once (one scan of the input) and cuts
+    # the lineage, so a lost executor re-reads files instead of the input.
+    counts = (
+        src.select(*keys, F.col(value).cast("double").alias("_v"))
         .where(F.col("_v").isNotNull())
         .groupBy(*keys, "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    stats = vc.groupBy(*keys).agg(
-        F.sum("_c").alias("_n"), F.min("_v").alias("_a"), F.max("_v").alias("_b")
-    )
-    position = {name: F.lit(p) * (F.col("_n") - 1) for name, p in percentiles.items()}
-    ranks = [F.floor(pos) for pos in position.values()] + [F.ceil(pos) for pos in position.values()]
-    targets = stats.select(
-        *keys,
-        F.explode(F.array_distinct(F.array(*ranks))).alias("_r"),
-        "_a",
-        "_b",
-        F.lit(0).cast("long").alias("_below"),
-    )
-    running = Window.partitionBy(*keys, "_r").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    for _ in range(levels):
-        width = (F.col("_b") - F.col("_a")) / F.lit(buckets)
-        bucket = F.when(width == 0, F.lit(0)).otherwise(
-            F.least(F.floor((F.col("_v") - F.col("_a")) / width), F.lit(buckets - 1))
+    _ensure_checkpoint_dir(spark)
+    counts = counts.checkpoint(eager=True)
+    ctes = [
+        "vc AS (SELECT * FROM {counts})",
+        f"stats AS (SELECT {k}, sum(_c) AS _n, min(_v) AS _a, max(_v) AS _b FROM vc GROUP BY {k})",
+        f"""t0 AS (SELECT {_keys_sql(keys, 's')}, e._r, s._a, s._b, CAST(0 AS BIGINT) AS _below
+                  FROM stats s LATERAL VIEW explode(array_distinct(array({ranks}))) e AS _r)""",
+    ]
+    for level in range(levels):
+        t = f"t{level}"
+        ctes.append(
+            f"""h{level} AS (
+              SELECT {_keys_sql(keys, 'v')}, t._r, t._below,
+                     CASE WHEN t._b = t._a THEN 0
+                          ELSE least(floor((v._v - t._a) / ((t._b - t._a) / {buckets})), {buckets - 1})
+                     END AS _bucket,
+                     sum(v._c) AS _cnt, min(v._v) AS _bmin, max(v._v) AS _bmax
+              FROM vc v JOIN {t} t ON {_on_keys('v', 't', keys)} AND v._v BETWEEN t._a AND t._b
+              GROUP BY {_keys_sql(keys, 'v')}, t._r, t._below, _bucket)"""
         )
-        per_bucket = (
-            _bounded(vc, targets, keys)
-            .groupBy(*keys, "_r", "_below", bucket.alias("_bucket"))
-            .agg(F.sum("_c").alias("_cnt"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-            .withColumn("_cum", F.sum("_cnt").over(running.orderBy("_bucket")))
+        ctes.append(
+            f"""c{level} AS (SELECT x.*, sum(x._cnt) OVER ({running.replace('ROWS', 'ORDER BY x._bucket ROWS')}) AS _cum
+                  FROM h{level} x)"""
         )
-        start = F.col("_below") + F.col("_cum") - F.col("_cnt")
-        targets = per_bucket.where(
-            (start <= F.col("_r")) & (F.col("_r") < F.col("_below") + F.col("_cum"))
-        ).select(*keys, "_r", F.col("_bmin").alias("_a"), F.col("_bmax").alias("_b"), start.alias("_below"))
-
-    values = _bounded(vc, targets, keys).withColumn("_cum", F.sum("_c").over(running.orderBy("_v")))
-    start = F.col("_below") + F.col("_cum") - F.col("_c")
-    found = values.where((start <= F.col("_r")) & (F.col("_r") < F.col("_below") + F.col("_cum")))
-    by_rank = found.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("_r", "_v"))).alias("_at")
+        ctes.append(
+            f"""t{level + 1} AS (SELECT {k}, _r, _bmin AS _a, _bmax AS _b, _below + _cum - _cnt AS _below
+                  FROM c{level} WHERE _below + _cum - _cnt <= _r AND _r < _below + _cum)"""
+        )
+    ctes.append(
+        f"""fin AS (
+          SELECT x.*, sum(x._c) OVER ({running.replace('ROWS', 'ORDER BY x._v ROWS')}) AS _cum
+          FROM (SELECT {_keys_sql(keys, 'v')}, t._r, t._below, v._v, v._c
+                FROM vc v JOIN t{levels} t ON {_on_keys('v', 't', keys)} AND v._v BETWEEN t._a AND t._b) x)"""
+    )
+    ctes.append(
+        f"""at AS (SELECT {k}, map_from_entries(collect_list(struct(_r, _v))) AS _at FROM fin
+                  WHERE _below + _cum - _c <= _r AND _r < _below + _cum GROUP BY {k})"""
     )
-    out = join_null_safe(stats.select(*keys, "_n"), by_rank, keys)
-    cols = []
-    for name, pos in position.items():
-        lo, hi = F.floor(pos), F.ceil(pos)
-        lo_v, hi_v = F.element_at("_at", lo), F.element_at("_at", hi)
-        cols.append(
-            F.when(lo == hi, lo_v)
-            .otherwise((hi - pos) * lo_v + (pos - lo) * hi_v)
-            .alias(name)
+    outputs = []
+    for name, pos in positions.items():
+        lo, hi = f"floor({pos})", f"ceil({pos})"
+        lo_v, hi_v = f"element_at(a._at, {lo})", f"element_at(a._at, {hi})"
+        outputs.append(
+            f"CASE WHEN {lo} = {hi} THEN {lo_v} "
+            f"ELSE ({hi} - {pos}) * {lo_v} + ({pos} - {lo}) * {hi_v} END AS `{name}`"
         )
-    result = out.select(*keys, *cols)
-    return result.drop(_ALL) if keys == [_ALL] else result
+    query = (
+        "WITH " + ",\n".join(ctes) + f"\nSELECT {_keys_sql(keys, 's')}, " + ", ".join(outputs)
+        + f"\nFROM stats s JOIN at a ON {_on_keys('s', 'a', keys)}"
+    )
+    result = spark.sql(query, counts=counts)
+    return result.drop(_ALL) if no_keys else result
