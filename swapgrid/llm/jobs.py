@@ -7,8 +7,13 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swapgrid.llm.decontamination import benchmark_matches
+from swapgrid.llm.languages import predict_languages
 from swapgrid.llm.packing import pack_documents
+from swapgrid.llm.simhash import near_duplicates
+from swapgrid.llm.toxicity import grade_toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -25,3 +30,25 @@ def word_tokenizer(folder: str | None = None) -> str:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens, one row per piece."""
     return pack_documents(read_table(spark, source_dir, "documents"), word_tokenizer())
+
+
+def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate group of every document: 4-word shingles, at most 4 differing bits."""
+    groups = near_duplicates(read_table(spark, source_dir, "documents"), shingle_words=4, radius=4)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return predict_languages(read_table(spark, source_dir, "documents"), held_out)
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    return grade_toxicity(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its edit distance."""
+    return benchmark_matches(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
