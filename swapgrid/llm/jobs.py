@@ -11,11 +11,25 @@ from pyspark.sql import functions as F
 
 from swapgrid.llm.decontamination import benchmark_matches
 from swapgrid.llm.languages import predict_languages
+from swapgrid.llm.licences import scan_licences
 from swapgrid.llm.packing import pack_documents
+from swapgrid.llm.private_data import KINDS, find_private_data
+from swapgrid.llm.quality import judge_documents
+from swapgrid.llm.reputation import judge_urls
 from swapgrid.llm.simhash import near_duplicates
 from swapgrid.llm.toxicity import grade_toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+#: Host rules of the crawl: verdict, host and beginning of the path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+#: Symbols repeated as in pages that were filled by a machine.
+JUNK = r"[*#$%]{3}"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -52,3 +66,29 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its edit distance."""
     return benchmark_matches(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule counts and verdict of every document."""
+    return judge_documents(read_table(spark, source_dir, "documents"))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return scan_licences(read_table(spark, source_dir, "documents"))
+
+
+def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data of every document: counts by kind, all spans as text, and a digest of those in known formats."""
+    found = find_private_data(read_table(spark, source_dir, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("bigint")
+    counts = [count(kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.concat("base", "added")).alias("spans")
+    )
+
+
+def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict on every page's URL; pages with a body are labelled by whether it is full of symbol runs."""
+    return judge_urls(read_table(spark, source_dir, "pages"), URL_RULES, F.col("html").rlike(JUNK))

@@ -244,3 +244,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     )
     groups = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     return prints.join(rooted.join(groups, "root"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """The documents, all columns kept, that have the smallest doc_id of their near-duplicate group.
+
+    Rows that share a doc_id stay or go together.
+    """
+    groups = near_duplicates(documents, shingle_words, radius)
+    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return documents.join(others, "doc_id", "left_anti")
