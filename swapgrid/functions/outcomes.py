@@ -6,6 +6,8 @@ other or NULL type counts only in the attempt total.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,8 +81,15 @@ def month_start(col: str = "event_ts") -> Column:
 
 
 def hour_start(col: str = "event_ts") -> Column:
-    """Start of the clock hour, kept zone-less (TIMESTAMP_NTZ)."""
-    return F.date_trunc("hour", F.col(col)).cast("timestamp_ntz")
+    """Start of the clock hour, put together from its parts so that no time zone
+    and none of its clock changes come into play."""
+    ts = F.col(col)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def zoneless(moment: dt.datetime) -> Column:
+    """A fixed TIMESTAMP_NTZ; passed as text, as a datetime would be shifted by the machine's time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def clean_label(col: str, unknown: str = "Unknown") -> Column:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swapgrid.functions.outcomes import OUTCOMES, month_start
+from swapgrid.functions.outcomes import OUTCOMES, hour_start, month_start, zoneless
 
 PERIOD_START = dt.datetime(2024, 1, 1)
 PERIOD_END = dt.datetime(2025, 7, 1)
@@ -23,8 +23,8 @@ def swap_event_is_valid(
         & ts.isNotNull()
         & F.col("station_id").isNotNull()
         & F.col("event_type").isin(*OUTCOMES)
-        & (ts >= F.lit(period_start).cast("timestamp_ntz"))
-        & (ts < F.lit(period_end).cast("timestamp_ntz")),
+        & (ts >= zoneless(period_start))
+        & (ts < zoneless(period_end)),
         F.lit(False),
     )
 
@@ -50,7 +50,7 @@ def telemetry_row_is_valid() -> Column:
     return F.coalesce(
         F.col("station_id").isNotNull()
         & hour.isNotNull()
-        & (F.date_trunc("hour", hour).cast("timestamp_ntz") == hour),
+        & (hour_start("hour_start") == hour),
         F.lit(False),
     )
 

@@ -87,9 +87,9 @@ def abandonment_by_city(swaps: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def abandonment_by_wait_band(swaps: DataFrame) -> DataFrame:
-    """Abandonment rate per right-closed queue-wait band; all six bands are
+    """Abandonment rate per right-closed queue-wait band in minutes; all six bands are
     returned, an empty band with a NULL rate."""
-    w = F.col("queue_wait_sec")
+    w = F.col("queue_wait_sec") / 60
     band_no = None
     for i, (upper, _) in enumerate(WAIT_BANDS, start=1):
         if upper is None:
@@ -239,9 +239,9 @@ WITH bands(wait_band, band_order) AS (
     VALUES ('≤2', 1), ('2–5', 2), ('5–10', 3), ('10–20', 4), ('20–30', 5), ('30+', 6)
 ),
 b AS (
-    SELECT CASE WHEN queue_wait_sec <= 2 THEN 1 WHEN queue_wait_sec <= 5 THEN 2
-                WHEN queue_wait_sec <= 10 THEN 3 WHEN queue_wait_sec <= 20 THEN 4
-                WHEN queue_wait_sec <= 30 THEN 5 ELSE 6 END AS band_order,
+    SELECT CASE WHEN queue_wait_sec <= 120 THEN 1 WHEN queue_wait_sec <= 300 THEN 2
+                WHEN queue_wait_sec <= 600 THEN 3 WHEN queue_wait_sec <= 1200 THEN 4
+                WHEN queue_wait_sec <= 1800 THEN 5 ELSE 6 END AS band_order,
            {_ABANDONED_SQL} AS a
     FROM swap_events WHERE queue_wait_sec IS NOT NULL
 )

@@ -50,7 +50,7 @@ def segment_findings(segment_summary: DataFrame) -> DataFrame:
         F.col("all_riders") > 0, F.lit(100.0) * F.col("riders") / F.col("all_riders")
     ).otherwise(F.lit(0.0))
     revenue_share = F.when(
-        F.col("all_revenue") > 0, F.lit(100.0) * F.col("revenue") / F.col("all_revenue")
+        F.col("all_revenue") != 0, F.lit(100.0) * F.col("revenue") / F.col("all_revenue")
     ).otherwise(F.lit(0.0))
     seg = F.col("rider_segment")
     per_segment = _rows(
@@ -72,7 +72,7 @@ def segment_findings(segment_summary: DataFrame) -> DataFrame:
                 "Engagement Segment",
                 F.concat(seg, F.lit(" revenue inr")),
                 F.col("revenue"),
-                F.format_string("Completed-swap revenue of %s riders (not profit).", seg),
+                F.format_string("What %s riders paid for completed swaps, before any cost.", seg),
             ),
             _finding(
                 "Engagement Segment",
@@ -97,11 +97,11 @@ def segment_findings(segment_summary: DataFrame) -> DataFrame:
         totals,
         [
             _finding("Engagement", "total_riders", F.col("riders"),
-                     F.lit("Riders represented in the segment summary.")),
+                     F.lit("All riders that fall into a segment.")),
             _finding("Engagement", "total_completed_swaps", F.col("swaps"),
-                     F.lit("Completed swaps represented in the segment summary.")),
+                     F.lit("Swaps completed by the riders of all segments.")),
             _finding("Engagement", "total_revenue_inr", F.col("revenue"),
-                     F.lit("Revenue from completed swaps; this is not profit.")),
+                     F.lit("What riders paid for completed swaps, before any cost.")),
         ],
     )
     return union_findings(overall, per_segment)

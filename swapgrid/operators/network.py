@@ -40,18 +40,12 @@ STATION_RANK_METRICS = (
 )
 
 
-def monthly_network_kpis(swaps: DataFrame) -> DataFrame:
+def monthly_network_totals(swaps: DataFrame) -> DataFrame:
     """Per calendar month of event_ts (NULL timestamps form a NULL month):
-    attempts, outcomes, failure and abandonment rates, completed revenue, mean
-    and exact median queue wait.
-
-    The exact median is found by bucket refinement over (month, wait, count)
-    rows (``quantiles.exact_percentiles``), so no task holds a month's waits.
-    """
-    months = swaps.withColumn("month", month_start())
-    medians = exact_percentiles(months, ["month"], "queue_wait_sec", {"median_queue_wait_sec": 0.5})
+    attempts, outcomes, failure and abandonment rates, completed revenue and
+    mean queue wait, in one pass."""
     totals = (
-        months.groupBy("month")
+        swaps.groupBy(month_start().alias("month"))
         .agg(
             *outcome_counts(
                 "total_attempts",
@@ -64,24 +58,32 @@ def monthly_network_kpis(swaps: DataFrame) -> DataFrame:
             rounded_mean("queue_wait_sec").alias("avg_queue_wait_sec"),
         )
     )
-    return (
-        join_null_safe(totals, medians, ["month"], "left")
-        .select(
-            "month",
-            "total_attempts",
-            "completed_swaps",
-            "failed_attempts",
-            "abandoned_attempts",
-            "cancelled_attempts",
-            pct(F.col("failed_attempts"), F.col("total_attempts")).alias("failure_rate_pct"),
-            pct(F.col("abandoned_attempts"), F.col("total_attempts")).alias("abandonment_rate_pct"),
-            "completed_revenue_inr",
-            "avg_queue_wait_sec",
-            "median_queue_wait_sec",
-        )
+    return totals.select(
+        "month",
+        "total_attempts",
+        "completed_swaps",
+        "failed_attempts",
+        "abandoned_attempts",
+        "cancelled_attempts",
+        pct(F.col("failed_attempts"), F.col("total_attempts")).alias("failure_rate_pct"),
+        pct(F.col("abandoned_attempts"), F.col("total_attempts")).alias("abandonment_rate_pct"),
+        "completed_revenue_inr",
+        "avg_queue_wait_sec",
     )
 
 
+def monthly_network_kpis(swaps: DataFrame) -> DataFrame:
+    """The monthly totals with the exact median queue wait.
+
+    The median is found by bucket refinement over (month, wait, count) rows
+    (``quantiles.exact_percentiles``), so no task holds a month's waits.
+    """
+    months = swaps.withColumn("month", month_start())
+    medians = exact_percentiles(months, ["month"], "queue_wait_sec", {"median_queue_wait_sec": 0.5})
+    totals = monthly_network_totals(swaps)
+    return join_null_safe(totals, medians, ["month"], "left").select(*totals.columns, "median_queue_wait_sec")
+
+
 def _city_measures() -> list:
     return [
         "total_attempts",

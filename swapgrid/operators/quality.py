@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from swapgrid.functions.dates import parse_text_date
-from swapgrid.functions.outcomes import clean_label, count_where, is_completed, pct
+from swapgrid.functions.outcomes import clean_label, count_where, is_completed, pct, zoneless
 from swapgrid.functions.sqltext import cnt
 from swapgrid.sources.schemas import SCHEMAS
 
@@ -139,8 +139,8 @@ def timestamp_range(
 ) -> DataFrame:
     """Earliest and latest event_ts and rows outside [period_start, period_end)."""
     ts = F.col("event_ts")
-    start = F.lit(period_start).cast("timestamp_ntz")
-    end = F.lit(period_end).cast("timestamp_ntz")
+    start = zoneless(period_start)
+    end = zoneless(period_end)
     return swaps.agg(
         F.min(ts).alias("earliest_event"),
         F.max(ts).alias("latest_event"),
@@ -294,8 +294,12 @@ def identifier_uniqueness(tables: Mapping[str, DataFrame]) -> DataFrame:
             ),
             F.count("value").alias("unique_values"),
         )
+        columns = df.sparkSession.range(1).select(
+            F.explode(F.array(*map(F.lit, id_cols))).alias("column_name")
+        )
+        counted = columns.join(per_column, "column_name", "left").fillna(0)  # no row, no count
         parts.append(
-            per_column.select(
+            counted.select(
                 F.lit(name).alias("dataset"),
                 "column_name",
                 "non_null_values",
@@ -362,7 +366,7 @@ def timestamp_parse_checks(
 ) -> DataFrame:
     """Per date or time column: values missing or not a real yyyy-MM-dd date
     (text columns), and parsed values later than ``as_of``."""
-    limit = F.lit(as_of).cast("timestamp_ntz")
+    limit = zoneless(as_of)
     parts = []
     for name, df in tables.items():
         columns = [f for f in df.schema.fields if _is_time_column(f.name)]

@@ -42,7 +42,7 @@ def station_top15_by_metric(spark: SparkSession, source_dir: str) -> DataFrame:
 def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     swaps = SourceTables(spark, source_dir).swap_events
     return network.executive_kpis(
-        network.monthly_network_kpis(swaps), riders.monthly_active_riders(swaps)
+        network.monthly_network_totals(swaps), riders.monthly_active_riders(swaps)
     )
 
 

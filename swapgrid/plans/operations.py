@@ -71,7 +71,7 @@ def findings_table(swaps: DataFrame, activity: DataFrame | None = None) -> DataF
 def headline_table(t: SourceTables) -> DataFrame:
     swaps = t.swap_events
     return insights.headline_findings(
-        network.monthly_network_kpis(swaps),
+        network.monthly_network_totals(swaps),
         failures.failure_city(swaps, t.stations),
         batteries.battery_health_by_pack_type(batteries.battery_features(t.batteries)),
         riders.monthly_active_riders(swaps),
@@ -105,7 +105,7 @@ def abandonment_by_wait_band(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     t = SourceTables(spark, source_dir)
     return efficiency.monthly_efficiency(
-        network.monthly_network_kpis(t.swap_events), t.station_hourly_status
+        network.monthly_network_totals(t.swap_events), t.station_hourly_status
     )
 
 
@@ -142,7 +142,8 @@ def clean_swap_events(spark: SparkSession, source_dir: str) -> DataFrame:
     valid, invalid = cleaning.split_swap_events(SourceTables(spark, source_dir).swap_events)
     base = output_path(spark, "clean", source_key(source_dir))
     clean_path = posixpath.join(base, "swap_events")
-    write_table(valid, clean_path, partition_by=["month"])
+    # each month in as few tasks, and so files, as its size asks for
+    write_table(valid.hint("rebalance", "month"), clean_path, partition_by=["month"])
     write_table(invalid, posixpath.join(base, "swap_events_quarantine"))
     written = spark.read.parquet(clean_path)
     return written.select(*valid.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swapgrid.operators import quality
 from swapgrid.sources.schemas import TABLE_NAMES
-from swapgrid.sources.tables import SourceTables, load_tables
+from swapgrid.sources.tables import SourceTables, load_stored_tables, load_tables
 
 # Tables each multi-table check looks at.
 ID_TABLES = (
@@ -34,11 +34,11 @@ def dataset_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.table_profile(load_tables(spark, source_dir, TABLE_NAMES))
+    return quality.table_profile(load_stored_tables(spark, source_dir, TABLE_NAMES))
 
 
 def table_schema_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.table_schema_catalog(spark, load_tables(spark, source_dir, TABLE_NAMES))
+    return quality.table_schema_catalog(spark, load_stored_tables(spark, source_dir, TABLE_NAMES))
 
 
 def swap_events_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,32 +42,40 @@ def try_read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame
 def load_tables(
     spark: SparkSession, source_dir: str, names: tuple[str, ...] = TABLE_NAMES
 ) -> dict[str, DataFrame]:
-    """Read every named source that exists; missing sources are left out."""
-    found = {}
-    for name in names:
-        df = try_read_table(spark, source_dir, name)
-        if df is not None:
-            found[name] = df
-    return found
+    """Read every named source; a missing one is an error."""
+    return {name: read_table(spark, source_dir, name) for name in names}
+
+
+def load_stored_tables(
+    spark: SparkSession, source_dir: str, names: tuple[str, ...] = TABLE_NAMES
+) -> dict[str, DataFrame]:
+    """Read every named source with the columns and types its files have."""
+    return {name: spark.read.parquet(table_path(source_dir, name)) for name in names}
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType, corrupt_column: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    corrupt_column: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a raw CSV export with a tolerant dialect and a declared schema.
 
     Header row, ``"`` as both quote and escape (so ``a ""q"" b`` reads as
     ``a "q" b``), permissive mode: short rows are padded with NULL and a value
     that does not fit its type becomes NULL instead of failing the job.  With
-    ``corrupt_column`` the raw text of such rows is kept for inspection.
+    ``corrupt_column`` the raw text of such rows is kept for inspection.  Times
+    have a blank or a ``T`` after the date.  Set ``multi_line`` for tables whose
+    quoted text holds line breaks; their files are then not split.
     """
     reader = (
         spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
+        .option("timestampNTZFormat", "yyyy-MM-dd[' ']['T'][HH:mm:ss[.SSSSSS]]")
         .option("dateFormat", "yyyy-MM-dd")
     )
     if corrupt_column:

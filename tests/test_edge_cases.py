@@ -72,7 +72,7 @@ def test_text_dates_parse_strictly(spark):
 
 
 def test_wait_bands_are_right_closed_and_all_present(spark):
-    waits = [0.0, 2.0, 2.01, 5.0, 30.0, 30.1, -4.0]
+    waits = [60 * minutes for minutes in (0.0, 2.0, 2.01, 5.0, 30.0, 30.1, -4.0)]
     rows = [
         swap(f"E{i}", D(2024, 1, 1), "R", "S", "abandoned_queue" if i % 2 else "swap_completed", w)
         for i, w in enumerate(waits)
@@ -81,7 +81,7 @@ def test_wait_bands_are_right_closed_and_all_present(spark):
         r["wait_band"]: (r["band_order"], r["abandonment_rate_pct"])
         for r in efficiency.abandonment_by_wait_band(swaps_df(spark, rows)).collect()
     }
-    # odd rows are abandoned.  <=2 holds 0, 2 and -4 (one abandoned); 2-5 holds
+    # odd rows are abandoned.  In minutes, <=2 holds 0, 2 and -4 (one abandoned); 2-5 holds
     # 2.01 and 5 (one); 20-30 holds 30 (none); 30+ holds 30.1 (abandoned).
     assert got["≤2"] == (1, pytest.approx(100.0 / 3))
     assert got["2–5"] == (2, 50.0)

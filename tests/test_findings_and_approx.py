@@ -13,7 +13,7 @@ from swapgrid.operators import batteries as b
 from swapgrid.operators import failures as f
 from swapgrid.operators import network as n
 from swapgrid.operators import riders as r
-from swapgrid.plans import operations
+from swapgrid.plans import assets, operations
 
 
 def _rows(source_dir, sql):
@@ -72,7 +72,7 @@ def test_growth_findings(spark, sf_small):
 def test_cohort_findings(spark, sf_small):
     import datetime as dt
 
-    rows = _rows(sf_small, r.RIDER_COHORT_RETENTION_SQL)
+    rows = [row.asDict() for row in assets.rider_cohort_retention(spark, sf_small).collect()]
     want = {}
     by_age = defaultdict(list)
     for row in rows:

@@ -4,6 +4,7 @@ jobs write their side tables and return their main table."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -105,6 +106,6 @@ def test_ingest_reports_every_source(spark, sf_small):
 
 def test_ingest_skips_a_missing_source(spark, sf_small):
     source = tempfile.mkdtemp(prefix="swapgrid-partial-")
-    os.link(os.path.join(sf_small, "stations.parquet"), os.path.join(source, "stations.parquet"))
+    shutil.copyfile(os.path.join(sf_small, "stations.parquet"), os.path.join(source, "stations.parquet"))
     loaded = [row["dataset"] for row in reports.ingest_raw_sources(spark, source).collect()]
     assert loaded == ["stations"]
