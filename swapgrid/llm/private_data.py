@@ -164,11 +164,10 @@ def private_spans(documents: DataFrame) -> DataFrame:
     return found.join(added, same, "left").select("doc_id", "text_hash", "base", F.coalesce("added", none).alias("added"))
 
 
-def _with_spans(documents: DataFrame) -> DataFrame:
-    """The documents that may hold personal data, with their spans in columns of a struct `private`."""
-    spans = private_spans(documents)
-    spans = spans.select(F.struct("doc_id", "text_hash", "base", "added").alias("private"))
-    same = F.col("private.doc_id").eqNullSafe(documents["doc_id"]) & (F.col("private.text_hash") == F.xxhash64(documents["text"]))
+def _with_spans(documents: DataFrame, name: str) -> DataFrame:
+    """The documents that may hold personal data, with their spans in a struct column of that name."""
+    spans = private_spans(documents).select(F.struct("doc_id", "text_hash", "base", "added").alias(name))
+    same = F.col(name)["doc_id"].eqNullSafe(documents["doc_id"]) & (F.col(name)["text_hash"] == F.xxhash64(documents["text"]))
     return documents.where(_may_hold(F.col("text"))).join(spans, same)
 
 
@@ -184,7 +183,7 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
     clean = documents.where(~_may_hold(F.col("text"))).select("doc_id", none.alias("base"), none.alias("added"))
-    return clean.unionByName(_with_spans(documents).select(documents["doc_id"], "private.base", "private.added"))
+    return clean.unionByName(_with_spans(documents, "private").select(documents["doc_id"], "private.base", "private.added"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -203,7 +202,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def redact_private_data(documents: DataFrame) -> DataFrame:
     """The documents, all rows and columns kept, with personal data replaced by its kind in brackets."""
-    hit = _with_spans(documents)
-    text = redacted(documents["text"], F.concat("private.base", "private.added"))
+    name = "spans" + "_" * max(map(len, documents.columns))  # longer than any column's
+    hit = _with_spans(documents, name)
+    text = redacted(documents["text"], F.concat(F.col(name)["base"], F.col(name)["added"]))
     cleaned = hit.select(*[text.alias("text") if c == "text" else documents[c] for c in documents.columns])
     return documents.where(~_may_hold(F.col("text"))).unionByName(cleaned)
