@@ -114,12 +114,21 @@ def severity_grades(toxic: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     return np.where(toxic, 1 + (evidence[:, None] > cuts).sum(axis=1), 0)
 
 
-def train(labelled: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Features, their weights and the thresholds, from about `SAMPLE` rows of (doc_id, text, toxic)."""
-    labelled = labelled.where("toxic is not null and text is not null")
-    counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+def labelled_sample(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of about `SAMPLE` labelled documents, half of them toxic if there are enough.
+
+    The documents are chosen among the labels, so only a table of bounded size
+    meets the texts, which stay where they are.
+    """
+    labels = labels.where("toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic")).distinct()
+    counts = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     rate = F.when(F.col("toxic"), SAMPLE / 2 / counts.get(True, 1)).otherwise(SAMPLE / 2 / counts.get(False, 1))
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate * (1 << 30)).select("text", "toxic")
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate * (1 << 30))
+    return documents.where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
+
+
+def train(sample: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Features, their weights and the thresholds, from labelled texts (text, toxic)."""
     features = telling_features(sample)
     if not features:
         return [], np.zeros(0), np.zeros(1)
@@ -152,11 +161,11 @@ def grade_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     columns are ignored.  Returns doc_id, expected_severity (0 to 3), severity
     (most severe grade that is more likely reached than not) and toxic
     (severity of 1 or more) for every document.  Null and empty texts, and all
-    texts when the labels do not hold both classes, have severity 0.
+    texts when the labels do not hold both classes, have severity 0.  Needs a
+    checkpoint folder shared by the cluster.
     """
     documents = documents.select("doc_id", "text")
-    known = labels.select("doc_id", (F.col("toxic") > 0).alias("toxic")).distinct()
-    features, weights, thresholds = train(documents.join(known, "doc_id"))
+    features, weights, thresholds = train(labelled_sample(documents, labels))
     return documents.mapInArrow(
         partial(_graded, weights=dict(zip(features, weights.tolist())), thresholds=thresholds),
         f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, expected_severity double, severity bigint, toxic boolean",
