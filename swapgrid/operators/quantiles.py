@@ -11,6 +11,9 @@ counts are summed (a distributed aggregate), and a running sum over at most
 ``levels`` rounds only the distinct values of one narrow bucket remain per
 rank, and a running sum over those gives the exact value.
 
+The bounds, a few rows per group, are repeated for every slice of the group's
+values, so joining the two never brings a whole group to one task.
+
 Results equal Spark's ``percentile`` (linear interpolation between the two
 nearest ranks).
 """
@@ -23,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ALL = "_all_rows"
+#: Tasks that a group's values are spread over when they meet the bounds of its ranks.
+SLICES = 64
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -55,6 +60,10 @@ def _on_keys(left: str, right: str, keys: list[str]) -> str:
     return " AND ".join(f"{left}.`{k}` <=> {right}.`{k}`" for k in keys)
 
 
+def _sliced(bounds: str) -> str:
+    return f"(SELECT *, explode(sequence(0L, {SLICES - 1}L)) AS _s FROM {bounds})"
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: list[str],
@@ -93,7 +102,7 @@ def exact_percentiles(
     _ensure_checkpoint_dir(spark)
     counts = counts.checkpoint(eager=True)
     ctes = [
-        "vc AS (SELECT * FROM {counts})",
+        f"vc AS (SELECT *, pmod(xxhash64(_v), {SLICES}) AS _s FROM {{counts}})",
         f"stats AS (SELECT {k}, sum(_c) AS _n, min(_v) AS _a, max(_v) AS _b FROM vc GROUP BY {k})",
         f"""t0 AS (SELECT {_keys_sql(keys, 's')}, e._r, s._a, s._b, CAST(0 AS BIGINT) AS _below
                   FROM stats s LATERAL VIEW explode(array_distinct(array({ranks}))) e AS _r)""",
@@ -107,7 +116,7 @@ def exact_percentiles(
                           ELSE least(floor((v._v - t._a) / ((t._b - t._a) / {buckets})), {buckets - 1})
                      END AS _bucket,
                      sum(v._c) AS _cnt, min(v._v) AS _bmin, max(v._v) AS _bmax
-              FROM vc v JOIN {t} t ON {_on_keys('v', 't', keys)} AND v._v BETWEEN t._a AND t._b
+              FROM vc v JOIN {_sliced(t)} t ON {_on_keys('v', 't', [*keys, '_s'])} AND v._v BETWEEN t._a AND t._b
               GROUP BY {_keys_sql(keys, 'v')}, t._r, t._below, _bucket)"""
         )
         ctes.append(
@@ -122,7 +131,7 @@ def exact_percentiles(
         f"""fin AS (
           SELECT x.*, sum(x._c) OVER ({running.replace('ROWS', 'ORDER BY x._v ROWS')}) AS _cum
           FROM (SELECT {_keys_sql(keys, 'v')}, t._r, t._below, v._v, v._c
-                FROM vc v JOIN t{levels} t ON {_on_keys('v', 't', keys)} AND v._v BETWEEN t._a AND t._b) x)"""
+                FROM vc v JOIN {_sliced(f't{levels}')} t ON {_on_keys('v', 't', [*keys, '_s'])} AND v._v BETWEEN t._a AND t._b) x)"""
     )
     ctes.append(
         f"""at AS (SELECT {k}, map_from_entries(collect_list(struct(_r, _v))) AS _at FROM fin

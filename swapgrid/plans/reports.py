@@ -27,7 +27,7 @@ from swapgrid.plans.operations import findings_table, headline_table
 from swapgrid.session import output_path, source_key
 from swapgrid.sources.schemas import TABLE_NAMES
 from swapgrid.sources.sinks import export_tables, write_tables, written_table
-from swapgrid.sources.tables import SourceTables, try_read_table
+from swapgrid.sources.tables import REJECTED_LINE, SourceTables, try_read_table
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,11 @@ def _main(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFra
 def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read every raw source with its declared schema, write it as a typed
     Parquet table, register it as a view by name, and report what was loaded.
-    A missing source is logged and skipped."""
+
+    Sources are Parquet tables or CSV exports.  A missing source is logged and
+    skipped.  Lines of a CSV export that do not fit the schema keep what could
+    be read; they are counted in the log, and the written table has their text
+    in an extra column."""
     folder = output_path(spark, "tables", source_key(source_dir))
     loaded = []
     for name in TABLE_NAMES:
@@ -56,6 +60,11 @@ def ingest_raw_sources(spark: SparkSession, source_dir: str) -> DataFrame:
             log.warning("source %s not found below %s; skipped", name, source_dir)
             continue
         table = written_table(spark, df, posixpath.join(folder, name))
+        if REJECTED_LINE in table.columns:
+            rejected = table.where(F.col(REJECTED_LINE).isNotNull()).count()
+            if rejected:
+                log.warning("%d lines of source %s do not fit its schema", rejected, name)
+            table = table.drop(REJECTED_LINE)
         table.createOrReplaceTempView(name)
         loaded.append(
             table.agg(F.count(F.lit(1)).alias("row_count")).select(

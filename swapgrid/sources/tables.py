@@ -1,7 +1,7 @@
 """Readers for the raw sources.
 
 Each source is one Parquet file or folder named ``<table>.parquet`` below a
-source folder.  Reads always use the declared schema, so no footer sampling or
+source folder; raw exports may be ``<table>.csv`` until they are ingested.  Reads always use the declared schema, so no footer sampling or
 inference happens and a changed file type fails loudly.  Column pruning and
 filter push-down reach the Parquet scan because every operator stays a plain
 DataFrame expression.
@@ -18,6 +18,11 @@ from pyspark.sql.types import StructType
 
 from swapgrid.sources.schemas import SCHEMAS, TABLE_NAMES
 
+#: Tables whose quoted text may hold line breaks.
+FREE_TEXT_TABLES = ("support_tickets",)
+#: Column with the raw text of CSV lines that do not fit their table's schema.
+REJECTED_LINE = "rejected_line"
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of a raw source below ``source_dir``."""
@@ -29,14 +34,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+def read_csv_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read one raw source from its CSV export, with lines that do not fit the schema in `REJECTED_LINE`."""
+    path = posixpath.join(source_dir, f"{name}.csv")
+    return read_csv_table(spark, path, SCHEMAS[name], REJECTED_LINE, multi_line=name in FREE_TEXT_TABLES)
+
+
 def try_read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
-    """Read one raw source, or return None when it does not exist."""
-    try:
-        return read_table(spark, source_dir, name)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    """Read one raw source from Parquet or else from CSV; None when it has neither."""
+    for read in (read_table, read_csv_export):
+        try:
+            return read(spark, source_dir, name)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return None
 
 
 def load_tables(

@@ -6,7 +6,9 @@ drop exactly those rows.  The keyed counters keep their running totals in the
 state store (one row per key, bounded by stations x hours or by months), and
 each micro-batch's updated rows are written to a change table partitioned by
 batch id.  A replayed batch after a failure overwrites its own partition, so
-nothing is counted twice; the current table is the newest row per key.
+nothing is counted twice.  After each run the new batches are folded into a
+table of totals, the newest row per key, so no batch is read again by later
+runs; change batches and totals older than the newest totals may be expired.
 
 The de-duplicated event table uses ``dropDuplicates`` on event_id with a file
 sink, whose commit log makes the append exactly-once across restarts.
@@ -32,7 +34,7 @@ from swapgrid.functions.outcomes import (
 from swapgrid.operators.quality import MAX_PLAUSIBLE_KM
 from swapgrid.sources.schemas import SWAP_EVENTS
 
-BATCH_COLUMN = "batch_id"
+BATCH_COLUMN, LAST_BATCH_COLUMN = "batch_id", "last_batch"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -81,19 +83,33 @@ def run_keyed_counter(
     return writer.start()
 
 
-def current_counters(spark: SparkSession, changes_path: str, keys: list[str]) -> DataFrame:
-    """Newest row per key from the change table (all rows when keyless)."""
-    changes = spark.read.parquet(changes_path)
-    measures = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
-    if not keys:
-        latest = changes.agg(F.max_by(F.struct(*measures), BATCH_COLUMN).alias("r"))
-    else:
-        latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*measures), BATCH_COLUMN).alias("r"))
-    return latest.select(*keys, "r.*")
+def _last_written(spark: SparkSession, path: str, column: str) -> int:
+    """Largest value of an integer partition column among folders written to the end, or -1."""
+    jvm = spark.sparkContext._jvm
+    finished = jvm.org.apache.hadoop.fs.Path(path, f"{column}=*/_SUCCESS")
+    fs = finished.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((int(s.getPath().getParent().getName().split("=")[1]) for s in fs.globStatus(finished) or []), default=-1)
+
+
+def current_counters(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Newest row per key (the newest row when keyless), after folding new change batches into the totals."""
+    changes_path, _, totals_path = _paths(root)
+    folded, last = _last_written(spark, totals_path, LAST_BATCH_COLUMN), _last_written(spark, changes_path, BATCH_COLUMN)
+    totals = lambda batch: spark.read.parquet(posixpath.join(totals_path, f"{LAST_BATCH_COLUMN}={batch}"))
+    if last <= folded and folded >= 0:
+        return totals(folded)
+    rows = spark.read.parquet(changes_path).where(F.col(BATCH_COLUMN) > folded)
+    measures = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+    if folded >= 0:
+        rows = rows.unionByName(totals(folded).withColumn(BATCH_COLUMN, F.lit(folded)))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*measures), BATCH_COLUMN).alias("r")).select(*keys, "r.*")
+    newest.write.mode("overwrite").parquet(posixpath.join(totals_path, f"{LAST_BATCH_COLUMN}={last}"))
+    return totals(last)
 
 
-def _paths(root: str) -> tuple[str, str]:
-    return posixpath.join(root, "changes"), posixpath.join(root, "checkpoint")
+def _paths(root: str) -> tuple[str, str, str]:
+    """Folders of a counter's change batches, stream checkpoint and totals."""
+    return posixpath.join(root, "changes"), posixpath.join(root, "checkpoint"), posixpath.join(root, "totals")
 
 
 def station_hour_counters(stream: DataFrame) -> DataFrame:
@@ -160,20 +176,20 @@ def streaming_station_hour_swaps(
 ) -> DataFrame:
     """Run the station-hour counter stream to the end of the available input
     (resuming from its checkpoint) and return the current counters."""
-    changes, checkpoint = _paths(root)
+    changes, checkpoint, _ = _paths(root)
     stream = read_swap_stream(spark, source_dir, max_files_per_trigger)
     run_keyed_counter(station_hour_counters(stream), changes, checkpoint).awaitTermination()
-    return current_counters(spark, changes, ["station_id", "hour_start"])
+    return current_counters(spark, root, ["station_id", "hour_start"])
 
 
 def streaming_monthly_kpis(
     spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the monthly KPI counter stream and return the current monthly KPIs."""
-    changes, checkpoint = _paths(root)
+    changes, checkpoint, _ = _paths(root)
     stream = read_swap_stream(spark, source_dir, max_files_per_trigger)
     run_keyed_counter(monthly_counters(stream), changes, checkpoint).awaitTermination()
-    current = current_counters(spark, changes, ["month"])
+    current = current_counters(spark, root, ["month"])
     return current.select(
         "month",
         "total_attempts",
@@ -191,10 +207,10 @@ def streaming_swap_quality_counters(
     spark: SparkSession, source_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the quality counter stream and return the current one-row counters."""
-    changes, checkpoint = _paths(root)
+    changes, checkpoint, _ = _paths(root)
     stream = read_swap_stream(spark, source_dir, max_files_per_trigger)
     run_keyed_counter(quality_counters(stream), changes, checkpoint).awaitTermination()
-    return current_counters(spark, changes, [])
+    return current_counters(spark, root, [])
 
 
 def streaming_dedup_swap_events(

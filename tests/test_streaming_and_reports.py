@@ -55,6 +55,11 @@ def test_counters_resume_without_double_counting(spark, sf_small):
     # a rerun with nothing new changes nothing
     unchanged = st.streaming_station_hour_swaps(spark, source, os.path.join(root, "hours"))
     assert_same_rows(unchanged, sf_small, st.STREAMING_STATION_HOUR_SWAPS_SQL)
+    # without the batches that are folded into the totals, the counters stay right
+    later = tempfile.mkdtemp(prefix="swapgrid-expired-")
+    for kept in ("checkpoint", "totals"):
+        shutil.copytree(os.path.join(root, "hours", kept), os.path.join(later, kept))
+    assert_same_rows(st.streaming_station_hour_swaps(spark, source, later), sf_small, st.STREAMING_STATION_HOUR_SWAPS_SQL)
 
 
 def test_dedup_stream_keeps_one_row_per_event_id(spark, sf_small):
