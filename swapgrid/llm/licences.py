@@ -113,7 +113,8 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     last_word (smallest and largest start of one, or null), base_labels, labels
     (with those of quoted notices; both sorted and comma-joined) and score (how
     much of the best notice was found).  A null text counts as empty.  Rows
-    that share a doc_id share the notices found in any of them.
+    that share a doc_id share the notices found in any of them; rows without one
+    have the labels of naming phrases only.  An empty table gives no rows.
     """
     facts = documents.select("doc_id", F.explode(F.array(let(_words(F.col("text")), _phrase_facts))).alias("facts")).select("doc_id", "facts.*")
     quoted = notice_matches(documents).groupBy("doc_id").agg(F.collect_set("label").alias("quoted"), F.max("covered").alias("score"))

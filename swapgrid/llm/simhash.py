@@ -229,8 +229,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     doc_id, fingerprint (bigint) and component_id, the smallest doc_id of the
     document's group, for every row.  A document like no other is a group of
     its own.  Texts without words, null ones included, have fingerprint 0 and
-    are linked like any other.  An empty table gives no rows.  Needs a
-    checkpoint folder shared by the cluster.
+    are linked like any other.  Rows without a doc_id link others too; a group
+    of such rows alone has no component_id.  An empty table gives no rows.
+    Needs a checkpoint folder shared by the cluster.
     """
     prints = (
         documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -249,7 +250,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
 def one_of_each_group(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """The documents, all columns kept, that have the smallest doc_id of their near-duplicate group.
 
-    Rows that share a doc_id stay or go together.
+    Rows that share a doc_id stay or go together; rows without one stay.
     """
     groups = near_duplicates(documents, shingle_words, radius)
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
