@@ -4,7 +4,8 @@ Each round hangs every node's larger neighbours under its smallest neighbour
 (large star), then hangs the node and its smaller neighbours there (small
 star), until every component is one star around its smallest node.  A node's
 neighbours are never gathered in one place: a round is a minimum per node,
-combined before the shuffle, and an equi-join whose skewed keys Spark can split.
+combined before the shuffle, and an equi-join in which a node's links are spread
+over slices.
 """
 
 from __future__ import annotations
@@ -13,16 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Tasks that the links of one node are spread over.
+SLICES = 64
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """Each link (a, b) with the smallest b of its a."""
+    sliced = links.withColumn("slice", F.pmod(F.xxhash64("b"), F.lit(SLICES)))
+    least = sliced.groupBy("a").agg(F.min("b").alias("least"), F.collect_set("slice").alias("slices"))
+    return sliced.join(least.select("a", "least", F.explode("slices").alias("slice")), ["a", "slice"]).select("a", "b", "least")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+    linked = _with_least(links)
+    moved = linked.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(linked.select("a", F.col("least").alias("b"))).distinct()
 
 
 def component_roots(links: DataFrame) -> DataFrame:
