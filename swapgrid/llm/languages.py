@@ -10,7 +10,6 @@ scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -31,8 +30,6 @@ UNKNOWN = "und"
 #: Bytes of a text looked at together, and texts scored together.
 BLOCK_BYTES, BLOCK_TEXTS = 1 << 20, 64
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def ngram_presence(text: str) -> np.ndarray:
     """Which n-gram buckets occur in the lower-cased text."""
@@ -88,7 +85,7 @@ def _scored(batches: Iterator[pa.RecordBatch], languages: list[str], weights: np
         doc_ids, held_out, texts = batch.columns
         found, score = np.full(len(batch), UNKNOWN, dtype=object), np.zeros(len(batch))
         for start in range(0, len(batch) if languages else 0, BLOCK_TEXTS):
-            block = [(i, t) for i, t in enumerate(texts[start : start + BLOCK_TEXTS].to_pylist(), start) if t and _LETTER.search(t)]
+            block = [(i, t) for i, t in enumerate(texts[start : start + BLOCK_TEXTS].to_pylist(), start) if t and any(map(str.isalpha, t))]
             if block:
                 rows = [i for i, _ in block]
                 present = np.stack([ngram_presence(text) for _, text in block]).astype(np.float32)

@@ -22,12 +22,13 @@ def test_languages(spark, odd_documents, no_documents):
     words = {"en": "the and of storm harbour light with", "de": "der und die sturm hafen licht mit", "fr": "le et les orage port lueur avec"}
     pick = random.Random(2)
     rows = [document(n, " ".join(pick.choices(words[lang].split(), k=12)), lang) for n in range(100, 400) for lang in [list(words)[n % 3]]]
+    rows.append(document(50, "½ ² 12 _ Ⅷ"))  # numbers only
     documents = odd_documents.unionByName(spark.createDataFrame(rows, odd_documents.schema))
     found = predict_languages(documents, F.col("doc_id") % 4 == 2).collect()
     assert len(found) == documents.count()
     tested = [row for row in found if (row["doc_id"] or 0) >= 100 and row["held_out"]]
     assert all(row["lang_pred"] == list(words)[row["doc_id"] % 3] for row in tested)
-    assert {row["lang_pred"] for row in found if row["doc_id"] in (3, 4, 5)} == {"und"}
+    assert {row["lang_pred"] for row in found if row["doc_id"] in (3, 4, 5, 50)} == {"und"}
     assert all(0 <= row["score"] <= 1 for row in found)
     assert predict_languages(no_documents, F.lit(False)).count() == 0
 
