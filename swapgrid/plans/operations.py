@@ -19,7 +19,7 @@ from swapgrid.operators import (
 from swapgrid.session import output_path, source_key
 from swapgrid.sources.sinks import write_table
 from swapgrid.sources.tables import SourceTables
-from swapgrid.streaming import swap_stream
+from swapgrid.streaming import queue_alerts, swap_stream
 
 # Findings -------------------------------------------------------------------
 
@@ -188,3 +188,7 @@ def streaming_swap_quality_counters(spark: SparkSession, source_dir: str) -> Dat
 def streaming_dedup_swap_events(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _stream_root(spark, "dedup_swap_events", source_dir)
     return swap_stream.streaming_dedup_swap_events(spark, source_dir, root)
+
+
+def streaming_queue_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return queue_alerts.streaming_queue_alerts(spark, source_dir, _stream_root(spark, "queue_alerts", source_dir))

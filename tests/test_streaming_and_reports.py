@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from compare import assert_same_rows
 from swapgrid.plans import reports
 from swapgrid.session import output_path, source_key
+from swapgrid.streaming import queue_alerts as qa
 from swapgrid.streaming import swap_stream as st
 
 
@@ -62,6 +63,17 @@ def test_counters_resume_without_double_counting(spark, sf_small):
     assert_same_rows(st.streaming_station_hour_swaps(spark, source, later), sf_small, st.STREAMING_STATION_HOUR_SWAPS_SQL)
 
 
+def test_queue_alerts_are_corrected_after_a_restart(spark, sf_small):
+    source, files = _landing(sf_small)
+    root = tempfile.mkdtemp(prefix="swapgrid-alerts-")
+    _deliver(source, files[1:])
+    first = qa.streaming_queue_alerts(spark, source, root, max_files_per_trigger=1)
+    assert_same_rows(first, source, qa.STREAMING_QUEUE_ALERTS_SQL)
+    _deliver(source, files[:1])
+    for _ in range(2):  # the second run finds nothing new
+        assert_same_rows(qa.streaming_queue_alerts(spark, source, root), sf_small, qa.STREAMING_QUEUE_ALERTS_SQL)
+
+
 def test_dedup_stream_keeps_one_row_per_event_id(spark, sf_small):
     source, files = _landing(sf_small)
     root = tempfile.mkdtemp(prefix="swapgrid-dedup-")
