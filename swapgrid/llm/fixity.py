@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 #: Bytes of an archive under one leaf, and children under one node.
 LEAF_BYTES, CHILDREN = 1 << 18, 16
+#: Records without an offset are placed from here on by their hash, so that no node gets all of them.
+UNPLACED, PLACES = -(1 << 52), 1 << 40
 
 
 def record_digests(records: DataFrame) -> DataFrame:
     """SHA-256 of each record; rows (archive, at, digest, record_id) with equal ones once."""
+    digest = F.coalesce(F.sha2("payload", 256), F.lit(""))
     return (
         records.select(
             F.coalesce("archive", F.lit("")).alias("archive"),
-            F.coalesce("offset", F.lit(-1)).cast("bigint").alias("at"),
-            F.coalesce(F.sha2("payload", 256), F.lit("")).alias("digest"),
+            F.coalesce(F.col("offset").cast("bigint"), F.pmod(F.xxhash64(digest), F.lit(PLACES)) + UNPLACED).alias("at"),
+            digest.alias("digest"),
             "record_id",
         )
         .groupBy("archive", "at", "digest")
@@ -62,8 +65,9 @@ def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
     Both have archive, offset, payload (binary) and record_id; other columns
     are ignored.  Returns archive, offset, record_id and fault: `changed`,
     `missing` (not in the replica) or `added` (in the replica only).  A null
-    payload differs from an empty one; a null archive or offset counts as ""
-    or -1; repeated rows count once.  Needs a checkpoint folder shared by the
+    payload differs from an empty one; a null archive counts as ""; records
+    without an offset are compared by payload alone and returned with offset
+    -1; repeated rows count once.  Needs a checkpoint folder shared by the
     cluster.
     """
     digests = [record_digests(side).checkpoint() for side in (primary, replica)]
@@ -82,6 +86,7 @@ def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
     sides = [s.withColumn("parent", _node(F.col("at"), LEAF_BYTES)).join(ranges, ["archive", "parent"], "left_semi") for s in digests]
     own, other = (s.select("archive", "at", "digest", "record_id", F.lit(name).alias("side")) for s, name in zip(sides, ("missing", "added")))
     alone = own.unionByName(other).groupBy("archive", "at", "digest").agg(F.min("record_id").alias("record_id"), F.min("side").alias("a"), F.max("side").alias("b")).where("a = b")
-    return alone.groupBy("archive", F.col("at").alias("offset")).agg(
+    faults = alone.groupBy("archive", "at").agg(
         F.min("record_id").alias("record_id"), F.when(F.min("a") == F.max("a"), F.min("a")).otherwise("changed").alias("fault")
     )
+    return faults.select("archive", F.when(F.col("at") < UNPLACED + PLACES, -1).otherwise(F.col("at")).alias("offset"), "record_id", "fault")

@@ -132,6 +132,8 @@ def test_archive_audit(spark):
     damaged = [row for row in rows if row[3] != 17]
     damaged[40] = (*damaged[40][:2], b"bit rot", damaged[40][3])
     damaged.append(("a0", 7, b"stray", 800))
+    damaged.append(("a0", None, b"without a place", 801))
     found = audit_replicas(spark.createDataFrame(rows * 2, schema), spark.createDataFrame(damaged, schema)).collect()
-    assert {(row["record_id"], row["fault"]) for row in found} == {(17, "missing"), (damaged[40][3], "changed"), (800, "added")}
+    assert {(row["record_id"], row["fault"]) for row in found} == {(17, "missing"), (damaged[40][3], "changed"), (800, "added"), (801, "added")}
+    assert {row["offset"] for row in found if row["record_id"] in (800, 801)} == {7, -1}
     assert audit_replicas(spark.createDataFrame([], schema), spark.createDataFrame([], schema)).count() == 0
