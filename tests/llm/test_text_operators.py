@@ -91,6 +91,20 @@ def test_quality_counts(odd_documents, no_documents):
     assert judge_documents(no_documents).count() == keep_good_documents(no_documents).count() == 0
 
 
+def made_up_texts(first, lang, common, share):
+    """Thirty texts of a made-up language: its common words with that share, among words that occur once."""
+    pick = random.Random(first)
+    other = lambda: "".join(pick.choices("bdgklmnprstvaeiou", k=8))
+    return [document(n, " ".join(pick.choice(common) if pick.random() < share else other() for _ in range(200)), lang) for n in range(first, first + 30)]
+
+
+def test_quality_references_cover_every_language(spark, odd_documents):
+    rows = made_up_texts(100, "en", ["the", "of", "and", "to"], 0.4) + made_up_texts(200, "xx", ["zu", "ka", "lomi", "ɣe"], 0.4)
+    rows += made_up_texts(300, "yy", ["none"], 0)[:3]  # too few for a reference
+    kept = {row["doc_id"] for row in keep_good_documents(spark.createDataFrame(rows, odd_documents.schema)).collect()}
+    assert kept == {*range(100, 130), *range(200, 230), *range(300, 303)}
+
+
 def test_licences(spark, odd_documents, no_documents):
     rows = [document(30, "MIT License\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
             document(31, "cc by cc-by"), document(32, "permit license")]
