@@ -105,6 +105,14 @@ def test_quality_references_cover_every_language(spark, odd_documents):
     assert kept == {*range(100, 130), *range(200, 230), *range(300, 303)}
 
 
+def test_quality_compares_a_text_with_its_own_language(spark, odd_documents):
+    rows = made_up_texts(100, "en", ["the", "of", "and", "to"], 0.4) + made_up_texts(200, "xx", ["zu", "ka", "lomi", "ɣe"], 0.05)
+    # made up: no common word at all, so as near to xx as its own texts are
+    rows += [(n, row[1], lang, *row[3:]) for n, lang in ((300, "en"), (301, None)) for row in made_up_texts(n, lang, ["none"], 0)[:1]]
+    kept = {row["doc_id"] for row in keep_good_documents(spark.createDataFrame(rows, odd_documents.schema)).collect()}
+    assert kept == {*range(100, 130), *range(200, 230), 301}
+
+
 def test_licences(spark, odd_documents, no_documents):
     rows = [document(30, "MIT License\nPermission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
             document(31, "cc by cc-by"), document(32, "permit license")]
