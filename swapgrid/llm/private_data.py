@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 format.  They also serve as seeds: the words that stand before them form
-patterns, a pattern is trusted by the share of its identifier-like tokens that
-are known, and trusted patterns make further tokens known.  A few rounds over
+patterns, a pattern is trusted if it holds many known tokens and few plain
+quantities, and trusted patterns make further tokens known.  A few rounds over
 this pattern-instance graph find identifiers of unseen formats.
 """
 
@@ -31,7 +31,12 @@ PATTERNS = {
 TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
 #: Characters before a token searched for its pattern, the last two words.
 CONTEXT_CHARS = 60
-#: Different known tokens a pattern needs, the share it needs of its tokens, and rounds of scoring.
+#: Amounts, years, ordinals, times and dates: what an identifier is not.
+QUANTITY = (
+    r"^[^\p{L}0-9@]*+(?:[0-9]{1,4}(?:[.,:][0-9]{1,3})?|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{2,4})"
+    r"(?:st|nd|rd|th|s|am|pm)?[^\p{L}0-9@]*+$"
+)
+#: Different known tokens a pattern needs, their least share of those and its quantities, and rounds of scoring.
 LEAST_SUPPORT, LEAST_CONFIDENCE, ROUNDS = 5, 0.8, 3
 #: Array entries added up in one go; running totals of longer arrays are made block by block.
 BLOCK = 256
@@ -116,24 +121,30 @@ def _tokens(text: Column, spans: Column) -> Column:
     return F.filter(F.transform(find_all(text, TOKEN), token), lambda own: own["pattern"] != "")
 
 
+def _is_quantity(instance: Column) -> Column:
+    return instance.rlike(QUANTITY)
+
+
 def trusted_patterns(tokens: DataFrame) -> DataFrame:
-    """Patterns that stand before known identifiers almost only.
+    """Patterns that stand before known identifiers and hardly before quantities.
 
     `tokens` has pattern, instance and known.  Each round scores the patterns
-    by the known instances they hold and takes over the instances of trusted
-    ones.
+    by the known instances they hold against their quantities, and takes over
+    the other instances of trusted ones.  Tokens of unseen formats count neither
+    for nor against a pattern.
     """
     edges = tokens.groupBy("pattern", "instance").agg(F.max("known").alias("known"))
+    against = F.sum((~F.col("known") & _is_quantity(F.col("instance"))).cast("int"))
     for last in [False] * (ROUNDS - 1) + [True]:
         support = F.sum(F.col("known").cast("int"))
         trusted = (
-            edges.groupBy("pattern").agg(support.alias("support"), F.count("*").alias("all"))
-            .where((F.col("support") >= LEAST_SUPPORT) & (F.col("support") >= LEAST_CONFIDENCE * F.col("all")))
+            edges.groupBy("pattern").agg(support.alias("support"), against.alias("against"))
+            .where((F.col("support") >= LEAST_SUPPORT) & (F.col("support") >= LEAST_CONFIDENCE * (F.col("support") + F.col("against"))))
             .select("pattern")
         )
         if last:
             return trusted
-        found = edges.join(trusted, "pattern").select("instance").distinct().withColumn("found", F.lit(True))
+        found = edges.where(~_is_quantity(F.col("instance"))).join(trusted, "pattern").select("instance").distinct().withColumn("found", F.lit(True))
         edges = edges.join(found, "instance", "left").select("pattern", "instance", (F.col("known") | F.col("found").isNotNull()).alias("known")).checkpoint()
 
 
@@ -157,7 +168,7 @@ def private_spans(documents: DataFrame) -> DataFrame:
     )
     tokens = found.select("doc_id", "text_hash", F.inline("tokens"))
     span = F.struct(F.lit(CONTEXTUAL).alias("kind"), "start", "end")
-    trusted = tokens.where("not known").join(trusted_patterns(tokens), "pattern")
+    trusted = tokens.where(~F.col("known") & ~_is_quantity(F.col("instance"))).join(trusted_patterns(tokens), "pattern")
     added = trusted.groupBy(F.col("doc_id").alias("doc"), F.col("text_hash").alias("hash")).agg(F.sort_array(F.collect_list(span)).alias("added"))
     same = F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("text_hash") == F.col("hash"))
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")

@@ -129,7 +129,7 @@ def test_private_data(spark, odd_documents, no_documents):
     documents = odd_documents.unionByName(spark.createDataFrame(rows, odd_documents.schema))
     found = {row["doc_id"]: row for row in find_private_data(documents).collect()}
     assert found[100]["base"][0]["kind"] == "email" and not found[100]["added"]
-    assert not found[102]["base"] and [s["kind"] for s in found[102]["added"]] in ([], ["identifier"])
+    assert all(not found[n]["base"] and [(s["kind"], s["start"]) for s in found[n]["added"]] == [("identifier", 24)] for n in range(102, 130, 3))
     assert [(s["kind"], s["start"]) for s in found[10]["base"]] == [("email", 20_001)]
     assert find_private_data(no_documents).count() == 0
     redacted = redact_private_data(documents)
