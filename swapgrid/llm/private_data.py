@@ -27,10 +27,13 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A token with a digit or an at sign; anything else is an ordinary word.
-TOKEN = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-#: Characters before a token searched for its pattern, the last two words.
+#: A token with a digit or an at sign; anything else is an ordinary word.  Up to eight
+#: groups of digits with single blanks between them are one token.
+TOKEN = r"(?<![^\x20\x09-\x0D])(?:[+(]?+[0-9][0-9()-]*+\x20(?=\(?+[0-9][0-9()-]*+[.,;:!?]*+(?![^\x20\x09-\x0D]))){0,7}+[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+#: Characters of each gap between tokens searched for a pattern, the last two words.
 CONTEXT_CHARS = 60
+#: Words of a pattern that stand for an earlier token and for the beginning of the text.
+EARLIER_TOKEN, BEGINNING = "#", "^"
 #: Amounts, years, ordinals, times and dates: what an identifier is not.
 QUANTITY = (
     r"^[^\p{L}0-9@]*+(?:[0-9]{1,4}(?:[.,:][0-9]{1,3})?|[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?|[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{2,4})"
@@ -109,16 +112,18 @@ def format_spans(text: Column) -> Column:
 
 def _tokens(text: Column, spans: Column) -> Column:
     """Identifier-like tokens with the two words before them, and whether a known format overlaps them."""
+    gap = lambda hit: F.right(hit["before"], F.lit(CONTEXT_CHARS))
 
-    def token(hit: Column) -> Column:
+    def token(hits: Column, hit: Column, i: Column) -> Column:
+        earlier = [F.coalesce(F.concat(gap(F.get(hits, i - k)), F.lit(EARLIER_TOKEN)), F.lit(f"{BEGINNING} ")) for k in (2, 1)]
         known = F.exists(spans, lambda span: (span["start"] < hit["end"]) & (hit["start"] < span["end"]))
-        context = F.regexp_extract(F.lower(F.right(hit["before"], F.lit(CONTEXT_CHARS))), r"(\S+\s+\S+)\s+$", 1)
+        context = F.regexp_extract(F.lower(F.concat(*earlier, gap(hit))), r"(\S++\s++\S++)\s++$", 1)
         return F.struct(
             hit["start"].alias("start"), hit["end"].alias("end"), known.alias("known"),
             F.regexp_replace(context, r"\s+", " ").alias("pattern"), F.lower(F.regexp_replace(hit["value"], "[.,;:!?)]+$", "")).alias("instance"),
         )
 
-    return F.filter(F.transform(find_all(text, TOKEN), token), lambda own: own["pattern"] != "")
+    return let(find_all(text, TOKEN), lambda hits: F.transform(hits, lambda hit, i: token(hits, hit, i)))
 
 
 def _is_quantity(instance: Column) -> Column:

@@ -137,6 +137,14 @@ def test_private_data(spark, odd_documents, no_documents):
     assert redacted.where("doc_id = 100").first()["text"] == "please write to contact [EMAIL] today"
 
 
+def test_private_data_after_other_tokens(spark, odd_documents):
+    # made-up contact details: identifiers after others, written with blanks, and at the beginning of a text
+    rows = [document(n, f"ann{n}@mail.example or bob{n}@mail.example") for n in range(100, 110)]
+    rows += [document(200, "eve@mail.example or B-456"), document(201, "eve@mail.example or 123 45 6789 today"), document(202, "C-789 is mine")]
+    found = {row["doc_id"]: row["added"] for row in find_private_data(spark.createDataFrame(rows, odd_documents.schema)).collect()}
+    assert {n: [(s["start"], s["end"]) for s in found[n]] for n in (200, 201, 202)} == {200: [(20, 25)], 201: [(20, 31)], 202: [(0, 5)]}
+
+
 def test_url_verdicts(spark):
     rows = [(n, f"https://Bad.example.net/{n}?x", True) for n in range(60)] + [(n, f"http://good.example.net/{n}", False) for n in range(60, 160)]
     rows += [(200, None, None), (201, "nothing", None), (202, "http://a.example.org/es/x#y", None), (203, "http://example.org", True), (204, "http://xexample.org/es/", None)]
