@@ -9,6 +9,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swapgrid.llm.alignment import align_tokenizers
+from swapgrid.llm.byte_pairs import decode_documents, encode_documents
 from swapgrid.llm.decontamination import benchmark_matches
 from swapgrid.llm.languages import predict_languages
 from swapgrid.llm.licences import scan_licences
@@ -20,6 +22,8 @@ from swapgrid.llm.simhash import near_duplicates
 from swapgrid.llm.toxicity import grade_toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 #: Host rules of the crawl: verdict, host and beginning of the path.
 URL_RULES = [
     ("allow", "org", "/"),
@@ -36,9 +40,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a tokenizer's file in `folder` (default: TOKENIZER_DIR)."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
 def word_tokenizer(folder: str | None = None) -> str:
     """Content of the word tokenizer's file in `folder` (default: TOKENIZER_DIR)."""
-    return (Path(folder or os.environ["TOKENIZER_DIR"]) / WORD_TOKENIZER).read_text(encoding="utf-8")
+    return tokenizer_file(WORD_TOKENIZER, folder).decode()
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,3 +101,17 @@ def document_private_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict on every page's URL; pages with a body are labelled by whether it is full of symbol runs."""
     return judge_urls(read_table(spark, source_dir, "pages"), URL_RULES, F.col("html").rlike(JUNK))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its ids and of the bytes they decode to."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    decoded = decode_documents(encode_documents(read_table(spark, source_dir, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the byte-level and the sentence-piece tokenizer line up on every document."""
+    return align_tokenizers(read_table(spark, source_dir, "documents"), tokenizer_file(BYTE_RANKS), tokenizer_file(PIECE_MODEL))
