@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from swapgrid.llm.batches import text_blocks
-from swapgrid.llm.byte_pairs import SPLIT_PATTERN, TextEncoder, text_encoder
+from swapgrid.llm.byte_pairs import TextEncoder, text_encoder
 
 #: Links that a task gathers before it closes a run (8 bytes each).
 RUN_LINKS = 6_000_000
@@ -138,8 +138,8 @@ class TokenPairing:
 
 
 @lru_cache(maxsize=1)
-def _pairing(rank_lines: bytes, model: bytes, split_pattern: str) -> TokenPairing:
-    return TokenPairing(text_encoder(rank_lines, split_pattern), model)
+def _pairing(rank_lines: bytes, model: bytes) -> TokenPairing:
+    return TokenPairing(text_encoder(rank_lines), model)
 
 
 def _run_buckets(links: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
@@ -161,10 +161,10 @@ def _run_buckets(links: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
 
 
 def _align(
-    batches: Iterator[pa.RecordBatch], rank_lines: bytes, model: bytes, split_pattern: str, run_links: int
+    batches: Iterator[pa.RecordBatch], rank_lines: bytes, model: bytes, run_links: int
 ) -> Iterator[pa.RecordBatch]:
     """A row for every document, and for every bucket of every run."""
-    pairing, run = _pairing(rank_lines, model, split_pattern), TaskContext.get().partitionId() << 32
+    pairing, run = _pairing(rank_lines, model), TaskContext.get().partitionId() << 32
     gathered, documents, doc_type = [], 0, None
 
     def rows(count: int, **columns) -> pa.RecordBatch:
@@ -228,7 +228,7 @@ def _contributions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def align_tokenizers(
-    documents: DataFrame, rank_lines: bytes, model: bytes, split_pattern: str = SPLIT_PATTERN, run_links: int = RUN_LINKS
+    documents: DataFrame, rank_lines: bytes, model: bytes, run_links: int = RUN_LINKS
 ) -> DataFrame:
     """Compare two tokenizers on every document.
 
@@ -249,7 +249,7 @@ def align_tokenizers(
     schema = _ALIGNED_DDL.format(doc_type=documents.schema["doc_id"].dataType.simpleString())
     aligned = (
         documents.select("doc_id", "text")
-        .mapInArrow(partial(_align, rank_lines=rank_lines, model=model, split_pattern=split_pattern, run_links=run_links), schema)
+        .mapInArrow(partial(_align, rank_lines=rank_lines, model=model, run_links=run_links), schema)
         .checkpoint()
     )
     runs = aligned.where("bucket is not null").select("run", "bucket", "pairs", "records")
