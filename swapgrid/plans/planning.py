@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapgrid.operators import forecasts, movements, riders
+from swapgrid.operators import forecasts, history, last_known, lifetimes, movements, places, riders, search
 from swapgrid.plans.assets import rider_churn_details
+from swapgrid.session import output_path, source_key
 from swapgrid.sources.tables import SourceTables
 
 
@@ -32,3 +33,36 @@ def station_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reactivation_test_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return riders.reactivation_test_groups(rider_churn_details(spark, source_dir))
+
+
+def telemetry_as_of_swap(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return last_known.telemetry_as_of_swap(t.swap_events, t.station_hourly_status)
+
+
+def nearest_stocked_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return places.nearest_stocked_station(t.swap_events, t.stations, t.station_hourly_status)
+
+
+def battery_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifetimes.battery_survival(SourceTables(spark, source_dir).batteries)
+
+
+def firmware_change_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lifetimes.firmware_change_points(SourceTables(spark, source_dir).swap_events)
+
+
+def ticket_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    return search.ticket_search(SourceTables(spark, source_dir).support_tickets)
+
+
+def rolling_active_riders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return riders.rolling_active_riders(SourceTables(spark, source_dir).swap_events)
+
+
+def event_correction_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the folder's swap events into its history table, and return the table."""
+    path = output_path(spark, "event_history", source_key(source_dir))
+    history.add_to_history(spark, path, SourceTables(spark, source_dir).swap_events)
+    return history.read_history(spark, path)
