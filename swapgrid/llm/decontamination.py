@@ -3,7 +3,8 @@
 An item that occurs with at most k edits, cut into k + 1 pieces, has at least
 one piece that occurs unchanged.  One automaton looks for all pieces of all
 items in a single pass over each text; around every hit, Myers' bit-parallel
-algorithm measures the edit distance of the whole item.
+algorithm measures the edit distance of the whole item.  Items too short to
+bear an edit have to occur unchanged, as words of their own.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 #: Edits allowed, as a share of an item's characters.
 EDIT_SHARE = 0.06
-#: Items shorter than this occur by chance and are not looked for.
-LEAST_CHARS = 40
+#: Items shorter than this are found only if no character differs.
+LEAST_EDITED_CHARS = 40
+#: Scripts from here on are written without blanks between words.
+FIRST_UNSPACED = "\u2e80"
 #: Characters of items sent to every task at a time; more items take more passes.
 BLOCK_CHARS = 4_000_000
 
-Items = tuple[tuple[int, str], ...]
+Items = tuple[tuple[int | None, str], ...]
 
 
 def normalised(text: str | None) -> str:
@@ -33,7 +36,12 @@ def normalised(text: str | None) -> str:
 
 
 def edits_allowed(item: str) -> int:
-    return int(len(item) * EDIT_SHARE)
+    return int(len(item) * EDIT_SHARE) if len(item) >= LEAST_EDITED_CHARS else 0
+
+
+def cuts_a_word(text: str, at: int) -> bool:
+    """Whether the position `at` lies within a word."""
+    return 0 < at < len(text) and all(char.isalnum() and char < FIRST_UNSPACED for char in text[at - 1 : at + 1])
 
 
 def nearest_end(item: str, text: str) -> tuple[int, int]:
@@ -61,7 +69,7 @@ class ItemFinder:
     """Looks for benchmark items in one text at a time."""
 
     def __init__(self, items: Items):
-        self._items = [(item_id, item) for item_id, text in items if len(item := normalised(text)) >= LEAST_CHARS]
+        self._items = [(item_id, item) for item_id, text in items if (item := normalised(text))]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for index, (_, item) in enumerate(self._items):
             cuts = np.linspace(0, len(item), edits_allowed(item) + 2).astype(int).tolist()
@@ -73,7 +81,7 @@ class ItemFinder:
         if pieces:
             self._pieces.make_automaton()
 
-    def find(self, text: str | None) -> list[tuple[int, int, int]]:
+    def find(self, text: str | None) -> list[tuple[int | None, int, int]]:
         """(item_id, edit distance, end in the normalised text) of the nearest occurrence of each item found."""
         if not self._items:
             return []
@@ -84,6 +92,10 @@ class ItemFinder:
             for index, offset in places:
                 item = self._items[index][1]
                 budget = edits_allowed(item)
+                if not budget:
+                    if index not in found and not cuts_a_word(text, end + 1 - length) and not cuts_a_word(text, end + 1):
+                        found[index] = 0, end + 1
+                    continue
                 # one window serves all hits that place the item's start in the same stretch
                 stretch = (end + 1 - length - offset) // (budget + 1)
                 if (index, stretch) in checked:
@@ -106,8 +118,9 @@ def _matches(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Rec
     finder = item_finder(items)
     for batch in batches:
         rows = [(i, *match) for i, text in enumerate(batch.column(1)) for match in finder.find(text.as_py())]
-        row, *others = np.array(rows, dtype=np.int64).reshape(-1, 4).T
-        yield pa.record_batch([batch.column(0).take(pa.array(row)), *map(pa.array, others)], names=["doc_id", "item_id", "edits", "end"])
+        row, *others = zip(*rows) if rows else [()] * 4
+        columns = [pa.array(values, pa.int64()) for values in (row, *others)]
+        yield pa.record_batch([batch.column(0).take(columns[0]), *columns[1:]], names=["doc_id", "item_id", "edits", "end"])
 
 
 def _without_items(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
@@ -118,10 +131,11 @@ def _without_items(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[
 
 def item_blocks(benchmark: DataFrame) -> list[Items]:
     """The benchmark's items in blocks of about `BLOCK_CHARS` characters."""
-    benchmark = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("item_id is not null and text is not null").distinct()
+    benchmark = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text is not null").distinct()
     blocks = 1 + int((benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS)
     in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [tuple(sorted(map(tuple, benchmark.where(in_block == block).collect()))) for block in range(blocks)]
+    ordered = lambda rows: tuple(sorted(map(tuple, rows), key=lambda item: (item[0] is None, item[0] or 0, item[1])))
+    return [ordered(benchmark.where(in_block == block).collect()) for block in range(blocks)]
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -130,8 +144,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     `documents` has doc_id and text, `benchmark` item_id and text; other columns
     are ignored.  Returns a row for each document and item in it: doc_id,
     item_id, edits (edit distance of the nearest occurrence) and end (where
-    that ends in the lower-cased text with single blanks).  Null and empty
-    texts match nothing, and items under `LEAST_CHARS` characters are skipped.
+    that ends in the lower-cased text with single blanks).  Items without an
+    item_id are looked for too.  Items under `LEAST_EDITED_CHARS` characters are
+    found where they stand unchanged and cut no word.  Null and empty texts match
+    nothing.
     """
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, item_id bigint, edits bigint, end bigint"
     first, *rest = [

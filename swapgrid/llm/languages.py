@@ -58,7 +58,7 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and one column of n-gram weights for each.
 
     Trains on about `SAMPLE` rows of `labelled` (doc_id, text, lang), shared
-    evenly among the languages and chosen by a hash of doc_id.
+    evenly among the languages and chosen by a hash of doc_id and text.
     """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -66,7 +66,7 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
         return [], np.zeros((FEATURES, 0), dtype=np.float32)
     languages, share = sorted(counts), SAMPLE / len(counts)
     rate = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, share / counts[lang]))])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.element_at(rate, F.col("lang")) * (1 << 30))
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < F.element_at(rate, F.col("lang")) * (1 << 30))
     rows = sorted(chosen.select("text", "lang").mapInArrow(_sampled, "lang string, bits binary").collect())
     if not rows:
         return [], np.zeros((FEATURES, 0), dtype=np.float32)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from conftest import PROSE, document
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from swapgrid.llm.fixity import audit_replicas
 from swapgrid.llm.languages import predict_languages
 from swapgrid.llm.licences import scan_licences
 from swapgrid.llm.private_data import find_private_data, redact_private_data
-from swapgrid.llm.quality import judge_documents, keep_good_documents
+from swapgrid.llm.quality import COUNTS, divergence, judge_documents, keep_good_documents, reference_texts
 from swapgrid.llm.reputation import judge_urls
 from swapgrid.llm.toxicity import grade_toxicity
 
@@ -73,6 +74,15 @@ def test_benchmark_items_are_found_with_edits(spark, odd_documents):
     assert without_benchmark(documents, benchmark.limit(0)).count() == documents.count()
 
 
+def test_short_and_nameless_items_are_found(spark, odd_documents):
+    benchmark = spark.createDataFrame([(1, "Name 3 seas?"), (2, "哪座灯塔最高?"), (None, "ebb or flood"), (3, " "), (4, "art")], "item_id bigint, text string")
+    texts = {30: "q: name  3 SEAS? ok", 31: "他问哪座灯塔最高?没人知道", 32: "was it ebb or flood", 33: "ebb or floods, rename 3 seas?", 34: "state of the art"}
+    documents = spark.createDataFrame([document(n, text) for n, text in texts.items()], odd_documents.schema)
+    found = {(row["doc_id"], row["item_id"], row["edits"]) for row in benchmark_matches(documents, benchmark).collect()}
+    assert found == {(30, 1, 0), (31, 2, 0), (32, None, 0), (34, 4, 0)}
+    assert [row["doc_id"] for row in without_benchmark(documents, benchmark).collect()] == [33]
+
+
 def test_quality_counts(odd_documents, no_documents):
     want = {}
     for row in odd_documents.where("doc_id is not null").collect():
@@ -82,9 +92,11 @@ def test_quality_counts(odd_documents, no_documents):
         for i, triple in enumerate(triples):
             seen.setdefault(triple, []).append(i)
         covered = {i + k for places in seen.values() if len(places) > 1 for i in places for k in range(3)}
-        want[row["doc_id"]] = len(words), sum(map(len, words)), len(covered)
+        lines = [line for line in (row["text"] or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        symbols = sum((row["text"] or "").count(symbol) for symbol in "#*$%&|<>")
+        want[row["doc_id"]] = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
     judged = judge_documents(odd_documents).where("doc_id is not null").collect()
-    assert {row["doc_id"]: (row["n_words"], row["word_chars"], row["n_repeat_words"]) for row in judged} == want
+    assert {row["doc_id"]: tuple(row[name] for name in COUNTS) for row in judged} == want
     kept = {row["doc_id"] for row in judged if row["kept"]}
     assert kept == {1, 2, 7}
     assert {row["doc_id"] for row in keep_good_documents(odd_documents).collect()} == {1, 2, 7, None}
@@ -105,6 +117,22 @@ def test_quality_references_cover_every_language(spark, odd_documents):
     assert kept == {*range(100, 130), *range(200, 230), *range(300, 303)}
 
 
+def test_references_are_fitted_on_different_texts(spark, odd_documents):
+    copies = spark.createDataFrame([document(None, PROSE)] * 300 + [document(n, f"text {n}", "xx") for n in range(300)], odd_documents.schema)
+    chosen = reference_texts(copies, most_texts=50).groupBy("lang").count().collect()
+    assert {row["lang"]: row["count"] for row in chosen if row["lang"] == "en"} in ({}, {"en": 1})
+    assert 20 < sum(row["count"] for row in chosen if row["lang"] == "xx") < 90
+
+
+def test_distance_of_distributions(spark):
+    pick = np.random.default_rng(6)
+    rows = [(pick.dirichlet(np.ones(4)).tolist(), pick.dirichlet(np.ones(4)).tolist()) for _ in range(20)] + [([1.0, 0.0], [0.0, 1.0]), ([0.5, 0.5], [0.5, 0.5])]
+    for p, q, found in spark.createDataFrame(rows, "p array<double>, q array<double>").select("p", "q", divergence(F.col("p"), F.col("q"))).collect():
+        entropy = lambda shares: -sum(x * np.log2(x) for x in shares if x)
+        want = entropy([(a + b) / 2 for a, b in zip(p, q)]) - (entropy(p) + entropy(q)) / 2
+        assert abs(found - max(want, 0) ** 0.5) < 1e-6
+
+
 def test_quality_compares_a_text_with_its_own_language(spark, odd_documents):
     rows = made_up_texts(100, "en", ["the", "of", "and", "to"], 0.4) + made_up_texts(200, "xx", ["zu", "ka", "lomi", "ɣe"], 0.05)
     # made up: no common word at all, so as near to xx as its own texts are
