@@ -151,6 +151,27 @@ def test_licences(spark, odd_documents, no_documents):
     assert scan_licences(no_documents).count() == 0
 
 
+def test_licence_notices_are_verified(spark, odd_documents):
+    texts = {
+        "Licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+        "It is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+        "licensed under CC BY-SA 4.0": "cc-by,cc-by-sa-4.0",
+        "licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "licensed under CC BY 4.0": "cc-by,cc-by-4.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc-4.0",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        "Licensed under the GNU Lesser General Public License version 2.1": "lgpl-2.1",
+        "licensed under the GNU Affero General Public License version 3": "agpl-3.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "Redistribution and use in source and binary forms, with or without any modification, are permitted provided that the following conditions are met": "bsd",
+        "licensed under the terms of the house": "",
+    }
+    rows = [document(n, f"Notes of 3 parts. {text} See page 9.") for n, text in enumerate([*texts, *texts])]
+    rows += [document(None, row[1]) for row in rows] * 2
+    found = scan_licences(spark.createDataFrame(rows, odd_documents.schema)).collect()
+    assert sorted((row["doc_id"] or 0, row["labels"]) for row in found) == sorted((row[0] or 0, label) for row, label in zip(rows, [*texts.values()] * 6))
+
+
 def test_private_data(spark, odd_documents, no_documents):
     # made-up contact details; member numbers have no known format, but follow the same words as the addresses
     rows = [document(n, f"please write to contact {'ann%d@mail.example' % n if n % 3 else 'member-%d' % n} today") for n in range(100, 130)]
