@@ -20,10 +20,10 @@ from itertools import accumulate, chain, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapgrid.llm.components import component_roots
+from swapgrid.llm.components import SLICES, component_roots
 
 BITS = 64
 HASH_SEED = 42
@@ -63,7 +63,7 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, len(batch))
-        yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(found.view(np.int64))], names=["doc_id", "copy", "fingerprint"])
 
 
 def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
@@ -222,6 +222,40 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     )
 
 
+def _row_key() -> Column:
+    """What rows have in common only if they are repeats: doc_id and a hash of the text."""
+    return F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("copy"))
+
+
+def _slice(*columns: str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(SLICES))
+
+
+def _grouped(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """doc_id, copy (hash of the text), fingerprint and first (least row key of the group) for every row.
+
+    Copies of a text and members of a group are spread over slices wherever they
+    meet what they have in common.
+    """
+    prints = (
+        documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("copy"))
+        .mapInArrow(partial(_fingerprints, shingle_words=shingle_words), "doc_id bigint, copy bigint, fingerprint bigint")
+        .checkpoint()
+        .withColumn("slice", _slice("doc_id", "copy"))
+    )
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "copy")).alias("first")
+    distinct = prints.groupBy("fingerprint").agg(least, F.collect_set("slice").alias("slices")).checkpoint()
+    roots = component_roots(fingerprint_links(distinct.select("fingerprint"), radius)).select(F.col("a").alias("fingerprint"), F.col("b").alias("root"))
+    rooted = (
+        distinct.join(roots, "fingerprint", "left")
+        .withColumn("root", F.coalesce("root", "fingerprint"))
+        .withColumn("part", _slice("fingerprint"))
+    )
+    groups = rooted.groupBy("root").agg(F.min("first").alias("first"), F.collect_set("part").alias("parts")).select("root", "first", F.explode("parts").alias("part"))
+    found = rooted.drop("first").join(groups, ["root", "part"]).select("fingerprint", "first", F.explode("slices").alias("slice"))
+    return prints.join(found, ["fingerprint", "slice"]).select("doc_id", "copy", "fingerprint", "first")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Groups of documents whose fingerprints are linked by steps of at most `radius` bits.
 
@@ -233,25 +267,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     of such rows alone has no component_id.  An empty table gives no rows.
     Needs a checkpoint folder shared by the cluster.
     """
-    prints = (
-        documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .mapInArrow(partial(_fingerprints, shingle_words=shingle_words), "doc_id bigint, fingerprint bigint")
-        .checkpoint()
-    )
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).checkpoint()
-    roots = component_roots(fingerprint_links(distinct.select("fingerprint"), radius))
-    rooted = distinct.join(roots.withColumnRenamed("a", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_doc", F.coalesce("b", "fingerprint").alias("root")
-    )
-    groups = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    return prints.join(rooted.join(groups, "root"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(documents, shingle_words, radius).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The documents, all columns kept, that have the smallest doc_id of their near-duplicate group.
+    """One document, all columns kept, of each near-duplicate group.
 
-    Rows that share a doc_id stay or go together; rows without one stay.
+    It is the one with the smallest doc_id, of several the one whose text has the
+    least hash; documents without a doc_id come last.  Of repeated rows one stays.
     """
-    groups = near_duplicates(documents, shingle_words, radius)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(others, "doc_id", "left_anti")
+    own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "copy")
+    others = _grouped(documents, shingle_words, radius).select(own.alias("key"), "first").where("key <> first").select("key").distinct()
+    rows = documents.select(_row_key().alias("key"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["key"]).join(others, "key", "left_anti").select("row.*")

@@ -59,6 +59,15 @@ def test_near_duplicates_of_odd_documents(odd_documents, no_documents):
     assert {1, 3, 6}.issubset(ids := {row["doc_id"] for row in kept.collect()}) and not ids & {2, 4, 5, 7}
 
 
+def test_one_row_of_each_group_stays(spark, odd_documents):
+    nameless = "a lantern without a name hangs over the door of the inn and nobody knows who lit it first"
+    rows = [document(30, nameless), document(30, PROSE), document(30, PROSE), *[document(None, "only nameless rows say this about the gulls on the pier")] * 3]
+    kept = one_of_each_group(spark.createDataFrame(rows, odd_documents.schema).unionByName(odd_documents)).collect()
+    texts = [row["text"] for row in kept]
+    assert texts.count(PROSE) == texts.count(nameless) == texts.count(rows[-1][1]) == 1
+    assert [row["doc_id"] for row in kept if row["text"] == PROSE] == [1] and len(texts) == len(set(texts))
+
+
 def test_plan_is_best_fit_decreasing():
     lengths = np.random.default_rng(1).integers(1, 60, 400)
     open_rooms = []  # one by one: the tightest sequence that still has room
