@@ -34,7 +34,7 @@ _OTHER_BLANK = re.compile(r" (?!\S)")
 #: Pairs of tokens that a worker remembers before it starts afresh (about 150 bytes each).
 REMEMBERED_PAIRS = 500_000
 #: Memory for the pieces that a worker remembers.
-REMEMBERED_BYTES = 250_000_000
+REMEMBERED_BYTES = 180_000_000
 
 
 class Vocabulary:

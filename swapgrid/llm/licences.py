@@ -59,6 +59,8 @@ NOTICES = (
 )
 #: Words that tell related licences apart, beside single digits.
 TELLING = ("affero", "lesser", "library", "nc", "nd", "noncommercial", "noderivatives", "noderivs", "sa", "sharealike")
+#: Tasks that the documents with one text are spread over where they meet its spans.
+SLICES = 16
 #: Words hashed together, and how far apart diagonals may be to be merged.
 GROUP, SLACK = 3, 3
 #: Share of a notice's word groups that has to be found.
@@ -158,14 +160,16 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     theirs too.  An empty table gives no rows.
     """
     both = let(_words(F.col("text")), lambda words: F.struct(_phrase_facts(words).alias("facts"), _telling(words).alias("telling")))
-    facts = documents.select("doc_id", _text_key(F.col("text")).alias("key"), F.explode(F.array(both)).alias("own")).select("doc_id", "key", "own.facts.*", "own.telling")
+    key = [_text_key(F.col("text")).alias("key"), F.pmod(F.spark_partition_id(), F.lit(SLICES)).alias("slice")]
+    facts = documents.select("doc_id", *key, F.explode(F.array(both)).alias("own")).select("doc_id", "key", "slice", "own.facts.*", "own.telling")
     span = F.struct("label", F.col("telling").alias("expected"), "first_word", "last_word", "covered")
     spans = notice_spans(documents).groupBy("key").agg(F.collect_list(span).alias("spans"))
+    spans = spans.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
     between = lambda found: F.filter("telling", lambda one: one["at"].between(found["first_word"], found["last_word"]))
     verified = F.filter("spans", lambda found: F.transform(between(found), lambda one: one["word"]) == found["expected"])
     joined = lambda labels: F.array_join(F.sort_array(labels), ",")
     quoted = F.coalesce("quoted", F.array().cast(spans.schema["spans"].dataType))
-    return facts.join(spans, "key", "left").withColumn("quoted", verified).select(
+    return facts.join(spans, ["key", "slice"], "left").withColumn("quoted", verified).select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         joined(F.col("base_labels")).alias("base_labels"),
         joined(F.array_union("base_labels", quoted["label"])).alias("labels"),
