@@ -15,6 +15,7 @@ from swapgrid.llm.packing import pack_documents
 from swapgrid.llm.private_data import redact_private_data
 from swapgrid.llm.quality import keep_good_documents
 from swapgrid.llm.simhash import one_of_each_group
+from swapgrid.sources.sinks import remove_written
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table.
 
     What each stage leaves is written to a new folder below the session's
-    checkpoint folder, which all executors share.
+    checkpoint folder, which all executors share, and deleted once the next stage
+    is written.  The result reads what the last one wrote.
     """
     checkpoints = spark.sparkContext.getCheckpointDir()
     if not checkpoints:
@@ -65,4 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/stage{number}")
         docs = spark.read.parquet(f"{folder}/stage{number}")
+        if number > 1:
+            remove_written(spark, f"{folder}/stage{number - 1}")
     return docs

@@ -51,7 +51,7 @@ def written_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _remove_written(spark: SparkSession, path: str) -> None:
+def remove_written(spark: SparkSession, path: str) -> None:
     """Delete a folder this process has just written."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -75,7 +75,7 @@ def export_tables(
         write_table(df, path)
         rows = spark.read.parquet(path).count()
         if rows == 0:
-            _remove_written(spark, path)
+            remove_written(spark, path)
         return name, rows
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables) or 1))) as pool:
