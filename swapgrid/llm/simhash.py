@@ -277,6 +277,10 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = 4, radius: int
     least hash; documents without a doc_id come last.  Of repeated rows one stays.
     """
     own = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "copy")
-    others = _grouped(documents, shingle_words, radius).select(own.alias("key"), "first").where("key <> first").select("key").distinct()
-    rows = documents.select(_row_key().alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(others, "key", "left_anti").select("row.*")
+    keys = _grouped(documents, shingle_words, radius).select(own.alias("key"), "first").groupBy("key", "first").count().where("key <> first or count > 1").checkpoint()
+    others, repeated = keys.where("key <> first").select("key"), keys.where("key = first").select("key")
+    kept = documents.select(_row_key().alias("key"), F.struct("*").alias("row")).join(others, "key", "left_anti")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+        kept = kept.join(repeated, "key", "left_anti").unionByName(once)
+    return kept.select("row.*")
