@@ -209,6 +209,45 @@ def station_efficiency_kwh(swaps: DataFrame, telemetry: DataFrame) -> DataFrame:
     )
 
 
+def station_contribution_margin(
+    swaps: DataFrame, telemetry: DataFrame, batteries: DataFrame, tariff_inr_per_kwh: float = 9.0, battery_life_swaps: int = 1500
+) -> DataFrame:
+    """What each station earns per month after grid energy and the wear of the batteries it hands out.
+
+    A swap wears a battery by its purchase cost over the swaps it lasts for.
+    Swaps are added up per station, month and battery before they meet the
+    battery master.
+    """
+    or_zero = lambda column: F.coalesce(column, F.lit(0.0)).alias(column)
+    costs = batteries.groupBy(F.col("battery_id").alias("battery_out_id")).agg(F.max("purchase_cost_inr").alias("cost"))
+    sold = (
+        swaps.where(is_completed() & F.col("station_id").isNotNull() & F.col("event_ts").isNotNull())
+        .groupBy("station_id", month_start().alias("month"), "battery_out_id")
+        .agg(F.count("*").alias("swaps"), F.sum("amount_charged_inr").alias("revenue_inr"))
+        .join(costs, "battery_out_id", "left")
+        .groupBy("station_id", "month")
+        .agg(
+            F.sum("swaps").alias("completed_swaps"),
+            F.sum("revenue_inr").alias("revenue_inr"),
+            F.sum(F.col("swaps") * F.col("cost") / battery_life_swaps).alias("battery_wear_inr"),
+            F.sum(F.when(F.col("cost").isNull(), F.col("swaps"))).alias("uncosted_swaps"),
+        )
+    )
+    energy = (
+        telemetry.where("station_id is not null and hour_start is not null")
+        .groupBy("station_id", month_start("hour_start").alias("month"))
+        .agg((F.sum("grid_kwh") * tariff_inr_per_kwh).alias("energy_cost_inr"))
+    )
+    count = lambda column: F.coalesce(column, F.lit(0)).alias(column)
+    return (
+        sold.join(energy, ["station_id", "month"], "full")
+        .select(
+            "station_id", "month", count("completed_swaps"), or_zero("revenue_inr"), or_zero("energy_cost_inr"), or_zero("battery_wear_inr"), count("uncosted_swaps")
+        )
+        .withColumn("contribution_margin_inr", F.col("revenue_inr") - F.col("energy_cost_inr") - F.col("battery_wear_inr"))
+    )
+
+
 # Reference SQL (DuckDB) stating what the reports above return.
 
 QUEUE_WAIT_SUMMARY_SQL = f"""
@@ -294,3 +333,17 @@ FROM c JOIN g ON c.station_id = g.station_id
 WHERE g.grid_kwh IS NOT NULL
 ORDER BY g.grid_kwh / c.completed_swaps ASC, c.station_id ASC LIMIT 15
 """
+
+STATION_CONTRIBUTION_MARGIN_SQL = f"""
+WITH cost AS (SELECT battery_id, max(purchase_cost_inr) AS cost FROM batteries GROUP BY 1),
+parts AS (
+    SELECT station_id, date_trunc('month', event_ts)::DATE AS month, 1 AS swaps, coalesce(amount_charged_inr, 0) AS revenue, 0.0::DOUBLE AS energy,
+           coalesce(cost / 1500, 0) AS wear, (cost IS NULL)::INT AS uncosted
+    FROM swap_events LEFT JOIN cost ON battery_id = battery_out_id WHERE {DONE} AND event_ts IS NOT NULL
+    UNION ALL
+    SELECT station_id, date_trunc('month', hour_start)::DATE, 0, 0, 9 * coalesce(grid_kwh, 0), 0, 0 FROM station_hourly_status WHERE hour_start IS NOT NULL
+)
+SELECT station_id, month, sum(swaps)::BIGINT AS completed_swaps, sum(revenue)::DOUBLE AS revenue_inr, sum(energy)::DOUBLE AS energy_cost_inr,
+       sum(wear)::DOUBLE AS battery_wear_inr, sum(uncosted)::BIGINT AS uncosted_swaps, sum(revenue - energy - wear)::DOUBLE AS contribution_margin_inr
+FROM parts WHERE station_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapgrid.operators import forecasts, history, last_known, lifetimes, movements, places, riders, search
-from swapgrid.plans.assets import rider_churn_details
+from swapgrid.operators import efficiency, forecasts, history, last_known, lifetimes, movements, places, riders, search
+from swapgrid.plans.assets import rider_churn_details, rider_segments
 from swapgrid.session import output_path, source_key
 from swapgrid.sources.tables import SourceTables
 
@@ -66,3 +66,12 @@ def event_correction_history(spark: SparkSession, source_dir: str) -> DataFrame:
     path = output_path(spark, "event_history", source_key(source_dir))
     history.add_to_history(spark, path, SourceTables(spark, source_dir).swap_events)
     return history.read_history(spark, path)
+
+
+def station_contribution_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = SourceTables(spark, source_dir)
+    return efficiency.station_contribution_margin(t.swap_events, t.station_hourly_status, t.batteries)
+
+
+def rider_privacy_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    return riders.rider_privacy_release(SourceTables(spark, source_dir).riders, rider_segments(spark, source_dir))

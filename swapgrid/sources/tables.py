@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from swapgrid.sources.schemas import SCHEMAS, TABLE_NAMES
 
-#: Tables whose quoted text may hold line breaks.
-FREE_TEXT_TABLES = ("support_tickets",)
+#: Tables with names or other text that may hold line breaks within quotes.  Swap
+#: events and telemetry have none, so their files can be split.
+FREE_TEXT_TABLES = ("support_tickets", "stations", "fleet_partners", "batteries", "riders")
 #: Column with the raw text of CSV lines that do not fit their table's schema.
 REJECTED_LINE = "rejected_line"
 

@@ -29,3 +29,12 @@ def test_odd_fields(spark):
     assert counts("support_tickets", "description") == (2, 1, 0, 23)
     quarantined = spark.read.parquet(f"{folder}/batteries_quarantine").first()
     assert [(r["column_name"], r["value"]) for r in quarantined["rejected"]] == [("manufacture_date", "2023-02-30"), ("purchase_cost_inr", "x")]
+
+
+def test_line_break_in_a_name(spark):
+    source, folder = (tempfile.mkdtemp(prefix="swapgrid-csv-") for _ in range(2))
+    with open(f"{source}/stations.csv", "w") as out:
+        out.write("station_id,station_name,city,latitude,longitude,opened_date,charger_count,operator_model\n")
+        out.write('S1,"North\nGate",Pune,18.5,73.8,2024-01-05,4,own\nS2,Plain,Pune,18.6,73.9,2024-01-06,5,own\n')
+    assert {row["row_count"] for row in load_csv_exports(spark, source, folder).collect()} == {2}
+    assert {row["station_name"] for row in spark.read.parquet(f"{folder}/stations").collect()} == {"North\nGate", "Plain"}

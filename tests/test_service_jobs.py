@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from compare import assert_same_rows, duck_rows
-from swapgrid.operators import history, last_known, lifetimes, places, riders, search
+from swapgrid.operators import efficiency, history, last_known, lifetimes, places, riders, search
 from swapgrid.plans import planning
 from swapgrid.sources.tables import read_table
 
@@ -21,6 +21,8 @@ CASES = [
     (planning.event_correction_history, history.EVENT_CORRECTION_HISTORY_SQL),
     (planning.ticket_search, search.TICKET_SEARCH_SQL),
     (planning.rolling_active_riders, riders.ROLLING_ACTIVE_RIDERS_SQL),
+    (planning.station_contribution_margin, efficiency.STATION_CONTRIBUTION_MARGIN_SQL),
+    (planning.rider_privacy_release, riders.RIDER_PRIVACY_RELEASE_SQL),
 ]
 
 
