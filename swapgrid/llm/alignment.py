@@ -115,17 +115,18 @@ class TokenPairing:
             return [(0, 0, 0, 0, "")] * len(texts), np.array([], np.int64)
         ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, (ids_a, ids_b)))
         text_a, text_b = (np.repeat(np.arange(len(texts)), list(map(len, side))) for side in by_text)
-        group_ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_ends = ends_a[np.isin(ends_a, ends_b, assume_unique=True, kind="table")]
+        group_a, group_b = np.searchsorted(group_ends, ends_a), np.searchsorted(group_ends, ends_b)
+        closes_a, closes_b = ends_a == group_ends[group_a], ends_b == group_ends[group_b]
         # every stretch between two token ends of either side is the overlap of one link
-        link_ends = np.union1d(ends_a, ends_b)
+        link_ends = np.sort(np.concatenate([ends_a, ends_b[~closes_b]]), kind="stable")
         from_a, from_b = np.searchsorted(ends_a, link_ends), np.searchsorted(ends_b, link_ends)
         links = (ids_a[from_a] << _ID_BITS | ids_b[from_b]) << _PLACE_BITS | text_a[from_a]
 
         # the tokens of each group in writing: those of A, a bar, those of B, a semicolon
-        group_a, group_b = np.searchsorted(group_ends, ends_a), np.searchsorted(group_ends, ends_b)
         written = np.empty(len(ids_a) + len(ids_b), np.int64)
-        written[np.arange(len(ids_a)) + np.searchsorted(group_b, group_a)] = ids_a + self._written_ids * (ends_a == group_ends[group_a])
-        written[np.arange(len(ids_b)) + np.searchsorted(group_a, group_b, "right")] = ids_b + 2 * self._written_ids * (ends_b == group_ends[group_b])
+        written[np.arange(len(ids_a)) + np.searchsorted(group_b, group_a)] = ids_a + self._written_ids * closes_a
+        written[np.arange(len(ids_b)) + np.searchsorted(group_a, group_b, "right")] = ids_b + 2 * self._written_ids * closes_b
         _, offsets, data = self._written.take(pa.array(written)).buffers()
         data, offsets = memoryview(data), np.frombuffer(offsets, "<i4")
 
