@@ -30,8 +30,8 @@ PATTERNS = {
 #: A token with a digit or an at sign; anything else is an ordinary word.  Up to eight
 #: groups of digits with single blanks between them are one token.
 TOKEN = r"(?<![^\x20\x09-\x0D])(?:[+(]?+[0-9][0-9()-]*+\x20(?=\(?+[0-9][0-9()-]*+[.,;:!?]*+(?![^\x20\x09-\x0D]))){0,7}+[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
-#: Characters of each gap between tokens searched for a pattern, the last two words.
-CONTEXT_CHARS = 60
+#: Characters that usually hold the two words before a token; more are read where they don't.
+USUAL_CONTEXT = 60
 #: Words of a pattern that stand for an earlier token and for the beginning of the text.
 EARLIER_TOKEN, BEGINNING = "#", "^"
 #: Amounts, years, ordinals, times and dates: what an identifier is not.
@@ -41,21 +41,24 @@ QUANTITY = (
 )
 #: Different known tokens a pattern needs, their least share of those and its quantities, and rounds of scoring.
 LEAST_SUPPORT, LEAST_CONFIDENCE, ROUNDS = 5, 0.8, 3
-#: Array entries added up in one go; running totals of longer arrays are made block by block.
+#: Array entries combined in one go; running totals of longer arrays are made block by block.
 BLOCK = 256
+#: Characters of the parts that a text is cut into, so that passages far into it are read without counting from its beginning.
+PART = 1024
 
 
-def _running_totals(numbers: Column) -> Column:
-    """Sum of all entries up to each one."""
-    append = lambda total, n: F.concat(total, F.array(F.coalesce(F.try_element_at(total, F.lit(-1)), F.lit(0)) + n))
-    totals = lambda own: F.when(F.size(own) > 0, F.aggregate(own, F.array().cast("array<int>"), append)).otherwise(F.array().cast("array<int>"))
-    blocks = F.transform(F.sequence(F.lit(0), F.size(numbers), F.lit(BLOCK)), lambda i: totals(F.slice(numbers, i + 1, BLOCK)))
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each entry combined with all before it, beginning with 0: running totals or running maxima."""
+    none = F.array().cast("array<int>")
+    latest = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))
+    within = lambda own: F.when(F.size(own) > 0, F.aggregate(own, none, lambda done, n: F.concat(done, F.array(combine(latest(done), n))))).otherwise(none)
+    cut = lambda own: F.transform(F.sequence(F.lit(0), F.size(own), F.lit(BLOCK)), lambda i: within(F.slice(own, i + 1, BLOCK)))
 
     def joined(blocks: Column) -> Column:
-        ends = totals(F.transform(blocks, lambda block: F.coalesce(F.try_element_at(block, F.lit(-1)), F.lit(0))))
-        return let(ends, lambda ends: F.flatten(F.transform(blocks, lambda block, k: F.transform(block, lambda n: n + F.coalesce(F.get(ends, k - 1), F.lit(0))))))
+        ends = within(F.transform(blocks, latest))
+        return let(ends, lambda ends: F.flatten(F.transform(blocks, lambda block, k: F.transform(block, lambda n: combine(F.coalesce(F.get(ends, k - 1), F.lit(0)), n)))))
 
-    return let(blocks, joined)
+    return let(let(numbers, cut), joined)
 
 
 def find_all(text: Column, pattern: str) -> Column:
@@ -64,7 +67,7 @@ def find_all(text: Column, pattern: str) -> Column:
     def placed(own: Column) -> Column:
         steps = F.zip_with(own["between"], own["values"], lambda gap, value: F.length(gap) + F.coalesce(F.length(value), F.lit(0)))
         return let(
-            _running_totals(steps),
+            _running(steps, lambda total, n: total + n),
             lambda ends: F.transform(
                 own["values"],
                 lambda value, i: F.struct(
@@ -110,20 +113,42 @@ def format_spans(text: Column) -> Column:
     return F.concat(*map(of_kind, KINDS))
 
 
+def _overlapped(hits: Column, spans: Column) -> Column:
+    """For each hit, in order, whether any span overlaps it.  Hits don't overlap each other."""
+    # a span overlaps a hit if it begins before the hit's end and reaches beyond its start
+    entry = lambda at, is_span, start, reach: F.struct(at.alias("at"), F.lit(is_span).alias("is_span"), start.alias("start"), reach.alias("reach"))
+    entries = F.sort_array(F.concat(
+        F.transform(hits, lambda hit: entry(hit["end"], False, hit["start"], F.lit(0))),
+        F.transform(spans, lambda span: entry(span["start"], True, span["start"], span["end"])),
+    ))
+
+    def compared(entries: Column) -> Column:
+        reach = _running(entries["reach"], F.greatest)
+        met = let(reach, lambda reach: F.transform(entries, lambda e, i: F.struct(e["is_span"], (F.get(reach, i) > e["start"]).alias("met"))))
+        return F.filter(met, lambda e: ~e["is_span"])["met"]
+
+    return let(entries, compared)
+
+
+def _last_words(gap: Column) -> Column:
+    """An end of the text between two tokens that holds its last two words."""
+    end = F.right(gap, F.lit(USUAL_CONTEXT))
+    return F.when(end.rlike(r"\s\S++\s++\S++\s*+$"), end).otherwise(gap)
+
+
 def _tokens(text: Column, spans: Column) -> Column:
     """Identifier-like tokens with the two words before them, and whether a known format overlaps them."""
-    gap = lambda hit: F.right(hit["before"], F.lit(CONTEXT_CHARS))
 
-    def token(hits: Column, hit: Column, i: Column) -> Column:
-        earlier = [F.coalesce(F.concat(gap(F.get(hits, i - k)), F.lit(EARLIER_TOKEN)), F.lit(f"{BEGINNING} ")) for k in (2, 1)]
-        known = F.exists(spans, lambda span: (span["start"] < hit["end"]) & (hit["start"] < span["end"]))
-        context = F.regexp_extract(F.lower(F.concat(*earlier, gap(hit))), r"(\S++\s++\S++)\s++$", 1)
+    def token(own: Column, hit: Column, i: Column) -> Column:
+        earlier = [F.coalesce(F.concat(F.get(own["gaps"], i - k), F.lit(EARLIER_TOKEN)), F.lit(f"{BEGINNING} ")) for k in (2, 1)]
+        context = F.regexp_extract(F.lower(F.concat(*earlier, F.get(own["gaps"], i))), r"(?<!\S)(\S++\s++\S++)\s++$", 1)
         return F.struct(
-            hit["start"].alias("start"), hit["end"].alias("end"), known.alias("known"),
+            hit["start"].alias("start"), hit["end"].alias("end"), F.get(own["known"], i).alias("known"),
             F.regexp_replace(context, r"\s+", " ").alias("pattern"), F.lower(F.regexp_replace(hit["value"], "[.,;:!?)]+$", "")).alias("instance"),
         )
 
-    return let(find_all(text, TOKEN), lambda hits: F.transform(hits, lambda hit, i: token(hits, hit, i)))
+    with_gaps = lambda hits: F.struct(hits.alias("hits"), F.transform(hits["before"], _last_words).alias("gaps"), _overlapped(hits, spans).alias("known"))
+    return let(find_all(text, TOKEN), lambda hits: let(with_gaps(hits), lambda own: F.transform(own["hits"], lambda hit, i: token(own, hit, i))))
 
 
 def _is_quantity(instance: Column) -> Column:
@@ -202,18 +227,26 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     return clean.unionByName(_with_spans(documents, "private").select(documents["doc_id"], "private.base", "private.added"))
 
 
+def _passage(parts: Column, start: Column, end: Column) -> Column:
+    """Characters from start to before end of a text cut into parts of PART characters."""
+    cut = lambda i: F.substring(F.get(parts, i), F.greatest(start - i * PART, F.lit(0)) + 1, F.least(end - i * PART, F.lit(PART)) - F.greatest(start - i * PART, F.lit(0)))
+    first, last = (F.floor(at / PART).cast("int") for at in (start, end - 1))
+    return F.when(end > start, F.array_join(F.transform(F.sequence(first, last), cut), "")).otherwise("")
+
+
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span, or run of overlapping spans, replaced by its kind in brackets."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
 
-    def step(done: Column, span: Column) -> Column:
-        tag = F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(
-            F.when(span["start"] >= done["at"], F.concat(done["text"], tag)).otherwise(done["text"]).alias("text"), F.greatest(done["at"], span["end"]).alias("at")
-        )
+    def filled(own: Column) -> Column:
+        done = lambda i: F.coalesce(F.get(own["reach"], i - 1), F.lit(0))
+        piece = lambda s, i: F.when(s["start"] >= done(i), F.concat(_passage(own["parts"], done(i), s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+        rest = _passage(own["parts"], done(F.size(own["spans"])), F.length(text))
+        return F.concat(F.array_join(F.transform(own["spans"], piece), ""), rest)
 
-    ordered = F.transform(F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], (-s["end"]).alias("e"), s["kind"]))), lambda s: F.struct(s["start"].alias("start"), (-s["e"]).alias("end"), s["kind"].alias("kind")))
-    return F.aggregate(ordered, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+    reach = lambda spans: _running(F.transform(spans, lambda s: -s["back"]), F.greatest)
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+    return let(ordered, lambda spans: let(F.struct(spans.alias("spans"), reach(spans).alias("reach"), parts.alias("parts")), filled))
 
 
 def redact_private_data(documents: DataFrame) -> DataFrame:

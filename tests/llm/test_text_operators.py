@@ -194,6 +194,46 @@ def test_private_data_after_other_tokens(spark, odd_documents):
     assert {n: [(s["start"], s["end"]) for s in found[n]] for n in (200, 201, 202)} == {200: [(20, 25)], 201: [(20, 31)], 202: [(0, 5)]}
 
 
+def plain_spans(text):
+    """Personal data in known formats by plain regular expressions."""
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    luhn = lambda own: sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(own))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: all(int(part) <= 255 for part in value.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and luhn(digits(value))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
+    }
+    return [(kind, hit.start(), hit.end()) for kind, (pattern, passes) in kinds.items() for hit in re.finditer(pattern, text) if passes(hit[0])]
+
+
+def test_private_data_equals_plain_expressions(spark):
+    # made-up contact details, whole and broken, run together at random
+    pick = random.Random(5)
+    parts = ["ann@mail.example", "a@b", "@", "..x@y-z.example.", "10.0.0.255", "1.2.3.256", "007.1.1.1", ".9", "4111 1111 1111 1111", "4111-1111-1111-1112",
+             "5500000000000004", "+49 (30) 123-4567", "+1", "+44 20 7946 0958", " ", " ", "-", "é😀", "12", "\n", "word"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 25))) for _ in range(400)]
+    texts.append(" 😀 ".join(parts * 300))  # more spans than are combined in one go
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {row["doc_id"]: row for row in find_private_data(documents).collect()}
+    for n, text in enumerate(texts):
+        assert [tuple(span) for span in found[n]["base"]] == plain_spans(text)
+    for row in redact_private_data(documents).collect():
+        own, want, at = found[row["doc_id"]], "", 0
+        for start, end, kind in sorted(((s["start"], s["end"], s["kind"]) for s in own["base"] + own["added"]), key=lambda s: (s[0], -s[1], s[2])):
+            if start >= at:
+                want += f"{texts[row['doc_id']][at:start]}[{kind.upper()}]"
+            at = max(at, end)
+        assert row["text"] == want + texts[row["doc_id"]][at:]
+
+
+def test_private_data_after_long_words(spark):
+    # made-up addresses and a member number, all after a word longer than most contexts
+    rows = [(n, f"see {'x' * 100} of {'ann%d@mail.example' % n if n else 'member-7'}") for n in range(9)]
+    found = {row["doc_id"]: row["added"] for row in find_private_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [(s["start"], s["end"]) for s in found[0]] == [(108, 116)]
+
+
 def test_url_verdicts(spark):
     rows = [(n, f"https://Bad.example.net/{n}?x", True) for n in range(60)] + [(n, f"http://good.example.net/{n}", False) for n in range(60, 160)]
     rows += [(200, None, None), (201, "nothing", None), (202, "http://a.example.org/es/x#y", None), (203, "http://example.org", True), (204, "http://xexample.org/es/", None)]
