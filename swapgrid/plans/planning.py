@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapgrid.operators import efficiency, forecasts, history, last_known, lifetimes, movements, places, riders, search
+from swapgrid.operators import efficiency, forecasts, history, last_known, lifetimes, movements, places, riders, routes, search
 from swapgrid.plans.assets import rider_churn_details, rider_segments
 from swapgrid.session import output_path, source_key
 from swapgrid.sources.tables import SourceTables
@@ -75,3 +75,7 @@ def station_contribution_margin(spark: SparkSession, source_dir: str) -> DataFra
 
 def rider_privacy_release(spark: SparkSession, source_dir: str) -> DataFrame:
     return riders.rider_privacy_release(SourceTables(spark, source_dir).riders, rider_segments(spark, source_dir))
+
+
+def station_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return routes.station_flow_rank(SourceTables(spark, source_dir).swap_events)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from compare import assert_same_rows, duck_rows
-from swapgrid.operators import efficiency, history, last_known, lifetimes, places, riders, search
+from swapgrid.operators import efficiency, history, last_known, lifetimes, places, riders, routes, search
 from swapgrid.plans import planning
 from swapgrid.sources.tables import read_table
 
@@ -23,6 +23,7 @@ CASES = [
     (planning.rolling_active_riders, riders.ROLLING_ACTIVE_RIDERS_SQL),
     (planning.station_contribution_margin, efficiency.STATION_CONTRIBUTION_MARGIN_SQL),
     (planning.rider_privacy_release, riders.RIDER_PRIVACY_RELEASE_SQL),
+    (planning.station_flow_rank, routes.STATION_FLOW_RANK_SQL),
 ]
 
 
@@ -126,3 +127,23 @@ def test_riders_before_the_first_day(spark):
     rows = riders.rolling_active_riders(swaps.selectExpr("*", "'swap_completed' AS event_type"), dt.date(2024, 1, 4), dt.date(2024, 1, 6), (1, 2, 4)).collect()
     counts = {(row["day"].day, row["window_days"]): row["active_riders"] for row in rows}
     assert counts == {(4, 1): 0, (5, 1): 0, (6, 1): 0, (4, 2): 2, (5, 2): 0, (6, 2): 0, (4, 4): 2, (5, 4): 2, (6, 4): 2}
+
+
+def test_flow_between_apart_and_dead_end_stations(spark):
+    # two rings that no move joins, a dead end and a station nobody moves from or to
+    routes_taken = ["ABCABCA", "DEFD", "DE", "AX", "Y", "GHGHG"]
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"r{n}", place, start + dt.timedelta(hours=9 * i)) for n, route in enumerate(routes_taken) for i, place in enumerate(route)]
+    swaps = spark.createDataFrame(rows * 2, "rider_id string, station_id string, event_ts timestamp_ntz").selectExpr("*", "'swap_completed' AS event_type")
+    found = {row["station_id"]: row for row in routes.station_flow_rank(swaps).collect()}
+    names = sorted(found)
+    moves = np.zeros((len(names), len(names)))
+    for route in routes_taken:
+        for a, b in zip(route, route[1:]):
+            moves[names.index(a), names.index(b)] += 1
+    leaving = moves.sum(1, keepdims=True)
+    chances = np.where(leaving > 0, 0.15 / len(names) + 0.85 * moves / np.maximum(leaving, 1), 1 / len(names))
+    share = np.linalg.matrix_power(chances, 400)[0]
+    assert [found[name]["flow_share"] for name in names] == pytest.approx(list(share), abs=1e-9)
+    assert [found[name]["moves_out"] for name in names] == list(leaving[:, 0])
+    assert routes.station_flow_rank(swaps.limit(0)).count() == 0
