@@ -42,26 +42,34 @@ def dataset_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _repeated_rows(df: DataFrame) -> DataFrame:
+    """How many rows equal an earlier one, NULLs being equal.
+
+    Only a hash of each row is shuffled.  Whole rows are compared where a hash
+    comes up more than once.
+    """
+    key = "hash" + "_" * max(map(len, df.columns))  # longer than any column's name
+    hashed = df.withColumn(key, F.xxhash64(*df.columns))
+    again = hashed.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+    groups = hashed.join(again, key, "left_semi").groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    return groups.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows"))
+
+
 def _profile_one(name: str, df: DataFrame) -> DataFrame:
-    cols = df.columns
-    null_cells = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0).cast("long"))
-    # Grouping by every column treats NULLs as equal, so each group is one
-    # distinct whole row; its size k adds k-1 repeats.
-    groups = df.groupBy(*cols).agg(
-        F.count(F.lit(1)).alias("k"), F.first(null_cells).alias("nulls")
-    )
-    n_cols = len(cols)
-    return groups.agg(
-        F.coalesce(F.sum("k"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.col("k") * F.col("nulls")), F.lit(0)).alias("missing_cells"),
-        F.coalesce(F.sum(F.col("k") - 1), F.lit(0)).alias("duplicate_rows"),
-    ).select(
-        F.lit(name).alias("dataset"),
-        "rows",
-        F.lit(n_cols).cast("int").alias("columns"),
-        "missing_cells",
-        pct(F.col("missing_cells"), F.col("rows") * F.lit(n_cols)).alias("missing_percentage"),
-        "duplicate_rows",
+    n_cols = len(df.columns)
+    null_cells = sum((F.col(c).isNull().cast("long") for c in df.columns), F.lit(0).cast("long"))
+    totals = df.agg(F.count("*").alias("rows"), F.coalesce(F.sum(null_cells), F.lit(0)).alias("missing_cells"))
+    return (
+        totals.unionByName(_repeated_rows(df), allowMissingColumns=True)
+        .agg(*[F.sum(c).alias(c) for c in ("rows", "missing_cells", "duplicate_rows")])
+        .select(
+            F.lit(name).alias("dataset"),
+            "rows",
+            F.lit(n_cols).cast("int").alias("columns"),
+            "missing_cells",
+            pct(F.col("missing_cells"), F.col("rows") * F.lit(n_cols)).alias("missing_percentage"),
+            "duplicate_rows",
+        )
     )
 
 

@@ -49,7 +49,7 @@ def _weights(visits: DataFrame) -> np.ndarray:
     return solved / solved.sum()
 
 
-def station_flow_rank(swaps: DataFrame, follow: float = 0.85, tolerance: float = 1e-10, most_rounds: int = 40) -> DataFrame:
+def station_flow_rank(swaps: DataFrame, follow: float = 0.85, tolerance: float = 1e-10, most_steps: int = 240) -> DataFrame:
     """Moves into and out of each station, and the share of steps an endless traveller spends there.
 
     At each step the traveller follows one of the station's outgoing moves with
@@ -70,19 +70,19 @@ def station_flow_rank(swaps: DataFrame, follow: float = 0.85, tolerance: float =
         .checkpoint()
     )
     visits = stations.withColumn("v0", F.lit(1.0))
-    for _ in range(most_rounds):
-        for i in range(STEPS):
-            leaving = visits.where("moves_out > 0").select(F.col("station_id").alias("from_id"), (follow * F.col(f"v{i}") / F.col("moves_out")).alias("per_move"))
-            arriving = moves.join(leaving, "from_id").groupBy(F.col("to_id").alias("station_id")).agg(F.sum(F.col("moves") * F.col("per_move")).alias("arriving"))
-            visits = visits.join(arriving, "station_id", "left").withColumn(f"v{i + 1}", 1 + F.coalesce("arriving", F.lit(0.0))).drop("arriving").checkpoint()
-        total, change = visits.agg(F.sum(f"v{STEPS}"), F.sum(F.abs(F.col(f"v{STEPS}") - F.col(f"v{STEPS - 1}")))).first()
+    for step in range(most_steps):
+        i = step % STEPS
+        before, after = f"v{i}", f"v{i + 1}"
+        leaving = visits.where("moves_out > 0").select(F.col("station_id").alias("from_id"), (follow * F.col(before) / F.col("moves_out")).alias("per_move"))
+        arriving = moves.join(leaving, "from_id").groupBy(F.col("to_id").alias("station_id")).agg(F.sum(F.col("moves") * F.col("per_move")).alias("arriving"))
+        visits = visits.join(arriving, "station_id", "left").withColumn(after, 1 + F.coalesce("arriving", F.lit(0.0))).drop("arriving").checkpoint()
+        total, change = visits.agg(F.sum(after), F.sum(F.abs(F.col(after) - F.col(before)))).first()
         if total is None or change <= tolerance * (1 - follow) * total:
-            break
-        best = sum((float(w) * F.col(f"v{i + 1}") for i, w in enumerate(_weights(visits))), F.lit(0.0))
-        visits = visits.select("station_id", "moves_in", "moves_out", best.alias("v0"))
-    else:
-        raise RuntimeError(f"Station shares did not settle within {most_rounds} rounds")
-    return visits.select("station_id", "moves_in", "moves_out", (F.col(f"v{STEPS}") / F.lit(total)).alias("flow_share"))
+            return visits.select("station_id", "moves_in", "moves_out", (F.col(after) / F.lit(total)).alias("flow_share"))
+        if i == STEPS - 1:
+            best = sum((float(w) * F.col(f"v{n + 1}") for n, w in enumerate(_weights(visits))), F.lit(0.0))
+            visits = visits.select("station_id", "moves_in", "moves_out", best.alias("v0"))
+    raise RuntimeError(f"Station shares did not settle within {most_steps} steps")
 
 
 STATION_FLOW_RANK_SQL = f"""
