@@ -42,14 +42,13 @@ def _weights(visits: DataFrame) -> np.ndarray:
     products = np.zeros((STEPS, STEPS))
     for (i, j), total in zip(pairs, sums):
         products[i, j] = products[j, i] = total
-    if not products[-1, -1]:
-        return np.eye(STEPS)[-1]
-    scale = 1 / np.sqrt(np.maximum(products.diagonal(), products.diagonal().max() * 1e-30))
-    solved = scale * np.linalg.lstsq(products * np.outer(scale, scale), scale, rcond=1e-13)[0]
+    # changes of equal size; the small addition allows for changes that follow from each other
+    scale = 1 / np.sqrt(products.diagonal())
+    solved = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-14 * np.eye(STEPS), scale)
     return solved / solved.sum()
 
 
-def station_flow_rank(swaps: DataFrame, follow: float = 0.85, tolerance: float = 1e-10, most_steps: int = 240) -> DataFrame:
+def station_flow_rank(swaps: DataFrame, follow: float = 0.85, tolerance: float = 1e-9, most_steps: int = 240) -> DataFrame:
     """Moves into and out of each station, and the share of steps an endless traveller spends there.
 
     At each step the traveller follows one of the station's outgoing moves with
