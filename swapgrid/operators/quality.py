@@ -203,36 +203,31 @@ def reference_integrity(
 ) -> DataFrame:
     """Swap rows whose rider, station or battery id is absent from its master.
 
-    The four id columns are stacked into one (check, kind, id) stream and
-    counted per id first (map-side combined), so the fact is scanned once and
-    only per-id counts meet the masters in a single anti-join.
+    The four id columns are stacked into one stream, so the fact is scanned once.
+    Its ids and those of the masters are counted in the same groups, which hold
+    numbers and one id only: no join, no sort and little memory for each id.
     """
-    stacked = swaps.select(
+    masters = {"rider": riders, "station": stations, "battery": batteries}
+    kinds = {kind: F.lit(i).cast("tinyint") for i, kind in enumerate(masters)}
+    checks = [F.lit(i).cast("tinyint") for i in range(len(INTEGRITY_CHECKS))]
+    ids = swaps.select(
         F.stack(
             F.lit(len(INTEGRITY_CHECKS)),
-            *[
-                part
-                for label, column, kind in INTEGRITY_CHECKS
-                for part in (F.lit(label), F.lit(kind), F.col(column))
-            ],
-        ).alias("check_name", "kind", "id")
-    ).filter(F.col("id").isNotNull())
-    per_id = stacked.groupBy("check_name", "kind", "id").agg(F.count(F.lit(1)).alias("n"))
-    master_ids = (
-        riders.select(F.lit("rider").alias("kind"), F.col("rider_id").alias("id"))
-        .unionByName(stations.select(F.lit("station").alias("kind"), F.col("station_id").alias("id")))
-        .unionByName(batteries.select(F.lit("battery").alias("kind"), F.col("battery_id").alias("id")))
-        .filter(F.col("id").isNotNull())
-        .distinct()
+            *[part for check, (_, column, kind) in zip(checks, INTEGRITY_CHECKS) for part in (check, kinds[kind], F.col(column))],
+        ).alias("check", "kind", "id")
     )
-    unknown = per_id.join(master_ids, on=["kind", "id"], how="left_anti")
-    totals = unknown.agg(
-        *[
-            F.coalesce(F.sum(F.when(F.col("check_name") == label, F.col("n"))), F.lit(0)).alias(
-                f"c{i}"
-            )
-            for i, (label, _, _) in enumerate(INTEGRITY_CHECKS)
-        ]
+    for kind, master in masters.items():
+        ids = ids.unionByName(master.select(F.lit(None).cast("tinyint").alias("check"), kinds[kind].alias("kind"), F.col(f"{kind}_id").alias("id")))
+    per_id = (
+        ids.where("id is not null")
+        .groupBy("kind", "id")
+        .agg(
+            count_where(F.col("check").isNull()).alias("in_master"),
+            *[count_where(F.col("check") == check).alias(f"c{i}") for i, check in enumerate(checks)],
+        )
+    )
+    totals = per_id.where("in_master = 0").agg(
+        *[F.coalesce(F.sum(f"c{i}"), F.lit(0)).alias(f"c{i}") for i in range(len(checks))]
     )
     return totals.select(
         F.stack(

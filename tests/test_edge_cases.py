@@ -222,3 +222,23 @@ def test_ragged_quoted_csv_reads_permissively(spark, scratch):
     assert got["S1"]["station_name"] == 'Ring "North" Hub'
     assert got["S2"]["latitude"] is None and got["S2"]["city"] == "Beta"
     assert got["S3"]["opened_date"] is None and got["S3"]["charger_count"] is None
+
+
+def plan_of(frame, capsys) -> str:
+    capsys.readouterr()
+    frame.explain()
+    return capsys.readouterr().out
+
+
+def test_unknown_ids_are_counted_without_join_or_sort(spark, capsys):
+    swaps = spark.createDataFrame(
+        [("r1", "s1", "b1", "b9"), ("r9", "s1", "b9", None), ("r9", None, "r1", "b1"), (None, "S1", None, "b1")],
+        "rider_id string, station_id string, battery_in_id string, battery_out_id string",
+    )
+    master = lambda kind, ids: spark.createDataFrame([(i,) for i in ids], f"{kind}_id string")
+    report = quality.reference_integrity(swaps, master("rider", ["r1", "r1"]), master("station", ["s1", None]), master("battery", ["b1"]))
+    assert {tuple(row) for row in report.collect()} == {
+        ("Unknown rider IDs", 2), ("Unknown station IDs", 1), ("Unknown incoming battery IDs", 2), ("Unknown outgoing battery IDs", 1),
+    }
+    plan = plan_of(report, capsys)
+    assert "Join" not in plan and "Sort" not in plan
