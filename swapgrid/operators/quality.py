@@ -42,34 +42,36 @@ def dataset_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """How many rows equal an earlier one, NULLs being equal.
+def _profile_one(name: str, df: DataFrame) -> DataFrame:
+    """Profile of one table in one pass.
 
-    Only a hash of each row is shuffled.  Whole rows are compared where a hash
-    comes up more than once.
+    Equal rows meet by a 128-bit fingerprint of all their values, so no other
+    column is shuffled.  The fingerprint covers which cells are NULL, as a hash
+    passes over them.  Rows that differ agree in it about once in 10**38 pairs.
     """
-    key = "hash" + "_" * max(map(len, df.columns))  # longer than any column's name
-    hashed = df.withColumn(key, F.xxhash64(*df.columns))
-    again = hashed.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
-    groups = hashed.join(again, key, "left_semi").groupBy(*df.columns).agg(F.count("*").alias("copies"))
-    return groups.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows"))
-
-
-def _profile_one(name: str, df: DataFrame) -> DataFrame:
     n_cols = len(df.columns)
-    null_cells = sum((F.col(c).isNull().cast("long") for c in df.columns), F.lit(0).cast("long"))
-    totals = df.agg(F.count("*").alias("rows"), F.coalesce(F.sum(null_cells), F.lit(0)).alias("missing_cells"))
-    return (
-        totals.unionByName(_repeated_rows(df), allowMissingColumns=True)
-        .agg(*[F.sum(c).alias(c) for c in ("rows", "missing_cells", "duplicate_rows")])
-        .select(
-            F.lit(name).alias("dataset"),
-            "rows",
-            F.lit(n_cols).cast("int").alias("columns"),
-            "missing_cells",
-            pct(F.col("missing_cells"), F.col("rows") * F.lit(n_cols)).alias("missing_percentage"),
-            "duplicate_rows",
+    nulls = [F.col(c).isNull() for c in df.columns]
+    values = [*df.columns, *nulls]
+    distinct_rows = (
+        df.select(
+            F.xxhash64(*values).alias("h1"),
+            F.xxhash64(F.lit("again"), *values).alias("h2"),
+            sum((null.cast("int") for null in nulls), F.lit(0)).alias("missing"),
         )
+        .groupBy("h1", "h2", "missing")
+        .agg(F.count("*").alias("copies"))
+    )
+    return distinct_rows.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.col("missing") * F.col("copies")), F.lit(0)).alias("missing_cells"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicate_rows"),
+    ).select(
+        F.lit(name).alias("dataset"),
+        "rows",
+        F.lit(n_cols).cast("int").alias("columns"),
+        "missing_cells",
+        pct(F.col("missing_cells"), F.col("rows") * F.lit(n_cols)).alias("missing_percentage"),
+        "duplicate_rows",
     )
 
 

@@ -242,3 +242,11 @@ def test_unknown_ids_are_counted_without_join_or_sort(spark, capsys):
     }
     plan = plan_of(report, capsys)
     assert "Join" not in plan and "Sort" not in plan
+
+
+def test_profile_shuffles_no_whole_rows(spark, capsys):
+    rows = [("a", None, 1.5), (None, "a", 1.5), ("a", None, 1.5), (None, None, None), (None, None, None), (None, None, None), ("a", "a", 0.0), ("a", "a", -0.0)]
+    profile = quality.table_profile({"t": spark.createDataFrame(rows, "h1 string, h2 string, missing double")})
+    found = profile.first()
+    assert (found["rows"], found["missing_cells"], found["missing_percentage"], found["duplicate_rows"]) == (8, 12, 50.0, 4)
+    assert "Join" not in plan_of(profile, capsys)
