@@ -18,6 +18,8 @@ from swapgrid.functions.outcomes import NO_CHARGED_BATTERY, event_is, hour_start
 EARTH_RADIUS_KM = 6371.0
 #: Edges of the cubes; the last ones take in the whole earth.
 CUBE_KM = (10.0, 80.0, 640.0, 2.1 * EARTH_RADIUS_KM)
+#: Nearest stations that are asked for stock before all others are.
+NEIGHBOURS = 6
 #: Column of telemetry with the least stock of an hour, by vehicle type.
 STOCK_COLUMNS = {"2w": "charged_2w_min", "3w": "charged_3w_min"}
 
@@ -47,33 +49,30 @@ def _within_a_cube(distance_km: Column, edge_km: float) -> Column:
     return 2 * EARTH_RADIUS_KM * F.sin(distance_km / (2 * EARTH_RADIUS_KM)) <= edge_km
 
 
-def nearest_in_stock(wanted: DataFrame, stocked: DataFrame) -> DataFrame:
-    """The nearest other station with stock.
+def _nearest_others(wanted: DataFrame, offered: DataFrame, same: list[str], most: int) -> DataFrame:
+    """Up to `most` nearest other stations of those that agree in the columns `same`.
 
-    `wanted` and `stocked` have station_id, hour_start, vehicle and place; both
-    have a row per station, hour and vehicle.  Returns the rows of `wanted` for
-    which any other station had stock, with `nearest` (distance_km, station_id);
-    of equal distances the smaller station_id.  Needs a checkpoint folder shared
-    by the cluster.
+    Adds `nearest` to the rows of `wanted`: (distance_km, station_id), nearest
+    first.  Rows without any other station are left out.
     """
     found = []
     for edge_km in CUBE_KM:
         near = F.array(*[F.array(*[F.lit(step) for step in (x, y, z)]) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
         x, y, z = _cube(F.col("place"), edge_km)
         looks_into = wanted.withColumn("step", F.explode(near)).withColumn("cube", F.array(x + F.col("step")[0], y + F.col("step")[1], z + F.col("step")[2]))
-        offers = stocked.select(
-            "hour_start", "vehicle", F.array(x, y, z).alias("cube"), F.col("station_id").alias("other_id"), F.col("place").alias("other_place")
-        )
+        offers = offered.select(*same, F.array(x, y, z).alias("cube"), F.col("station_id").alias("other_id"), F.col("place").alias("other_place"))
         candidate = F.struct(great_circle_km(F.col("place"), F.col("other_place")).alias("distance_km"), F.col("other_id").alias("station_id"))
+        other = F.when(F.col("other_id") != F.col("station_id"), candidate)
+        nearest = F.array_compact(F.array(F.min(other))) if most == 1 else F.slice(F.sort_array(F.collect_list(other)), 1, most)
         seen = (
-            looks_into.join(offers, ["hour_start", "vehicle", "cube"], "left")
-            .groupBy("station_id", "hour_start", "vehicle")
-            .agg(F.first("place").alias("place"), F.min(F.when(F.col("other_id") != F.col("station_id"), candidate)).alias("nearest"))
+            looks_into.join(offers, [*same, "cube"], "left")
+            .groupBy("station_id", *same)
+            .agg(F.first("place").alias("place"), nearest.alias("nearest"))
             .checkpoint()
         )
-        # a station nearer than the one found would be in a cube that was looked into
-        settled = _within_a_cube(F.col("nearest.distance_km"), edge_km) if edge_km < CUBE_KM[-1] else F.col("nearest").isNotNull()
-        found.append(seen.where(settled).drop("place"))
+        # a station nearer than the farthest of those found would be in a cube that was looked into
+        settled = _within_a_cube(F.get("nearest", F.lit(most - 1))["distance_km"], edge_km) if edge_km < CUBE_KM[-1] else F.size("nearest") > 0
+        found.append(seen.where(settled))
         wanted = seen.where(~F.coalesce(settled, F.lit(False))).drop("nearest")
         if wanted.isEmpty():
             break
@@ -83,6 +82,37 @@ def nearest_in_stock(wanted: DataFrame, stocked: DataFrame) -> DataFrame:
     return result
 
 
+def nearest_in_stock(wanted: DataFrame, stocked: DataFrame) -> DataFrame:
+    """The nearest other station with stock.
+
+    `wanted` and `stocked` have station_id, hour_start, vehicle and place; both
+    have a row per station, hour and vehicle, and a station has one place.
+    Returns the rows of `wanted` for which any other station had stock, with
+    `nearest` (distance_km, station_id); of equal distances the smaller
+    station_id.  Needs a checkpoint folder shared by the cluster.
+
+    Stations stay where they are, so the neighbours of each are found once.  Most
+    often one of them had stock.  Only hours when none had search all stations.
+    """
+    key = ["station_id", "hour_start", "vehicle"]
+    spots = lambda rows: rows.select("station_id", "place").distinct()
+    neighbours = _nearest_others(spots(wanted), spots(stocked), [], NEIGHBOURS)
+    asked = wanted.join(neighbours.select("station_id", "nearest"), "station_id").withColumn("other", F.explode("nearest"))
+    offers = stocked.select("hour_start", "vehicle", F.col("station_id").alias("other_id"), F.lit(True).alias("in_stock"))
+    seen = (
+        asked.select(*key, "place", "other", F.col("other.station_id").alias("other_id"))
+        .join(offers, ["hour_start", "vehicle", "other_id"], "left")
+        .groupBy(*key)
+        .agg(F.first("place").alias("place"), F.min(F.when(F.col("in_stock"), F.col("other"))).alias("nearest"))
+        .checkpoint()
+    )
+    found = seen.where("nearest is not null").drop("place")
+    left = seen.where("nearest is null").drop("nearest")
+    if left.isEmpty():
+        return found
+    return found.unionByName(_nearest_others(left, stocked, ["hour_start", "vehicle"], 1).select(*key, F.get("nearest", F.lit(0)).alias("nearest")))
+
+
 def nearest_stocked_station(swaps: DataFrame, stations: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Where riders could have gone when a station had no charged battery for them.
 

@@ -113,6 +113,19 @@ def test_nearest_place_over_poles_and_date_line(spark):
         assert row["nearest"]["distance_km"] == pytest.approx(min(others)[0], abs=1e-6)
 
 
+def test_only_hours_without_stock_nearby_search_all_stations(spark, monkeypatch):
+    searched, search_all = [], places._nearest_others
+    monkeypatch.setattr(places, "_nearest_others", lambda wanted, offered, same, most: searched.append((same, wanted.count())) or search_all(wanted, offered, same, most))
+    schema = "station_id string, hour_start int, vehicle string, place struct<latitude: double, longitude: double>"
+    rows = [(f"S{i:02}", hour, "2w", (0.0, i / 100)) for i in range(20) for hour in range(3)]
+    stocked = [row for row in rows if row[1] == 0 or (row[1] == 1 and row[0] in ("S00", "S19"))]
+    found = places.nearest_in_stock(spark.createDataFrame(rows, schema), spark.createDataFrame(stocked, schema)).collect()
+    nearest = {(row["station_id"], row["hour_start"]): row["nearest"]["station_id"] for row in found}
+    assert len(found) == len(nearest) == 40
+    assert (nearest["S00", 0], nearest["S09", 1], nearest["S10", 1], nearest["S00", 1]) == ("S01", "S00", "S19", "S19")
+    assert searched[0] == ([], 20) and searched[1][0] == ["hour_start", "vehicle"] and searched[1][1] < 40
+
+
 def test_search_of_odd_texts(spark):
     texts = ["Pack  PACK-pack, e\u0301te\u0301", None, "", "...", "morning 漢字 42"]
     tickets = spark.createDataFrame(list(enumerate(texts)), "ticket_id bigint, description string")
