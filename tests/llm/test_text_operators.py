@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from conftest import PROSE, document
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from swapgrid.llm.fixity import audit_replicas
 from swapgrid.llm.languages import predict_languages
 from swapgrid.llm.licences import scan_licences
 from swapgrid.llm.private_data import find_private_data, redact_private_data
-from swapgrid.llm.quality import COUNTS, divergence, judge_documents, keep_good_documents, reference_texts
+from swapgrid.llm.quality import COUNTS, divergence, judge_documents, keep_good_documents, language_references, reference_texts
 from swapgrid.llm.reputation import judge_urls
 from swapgrid.llm.toxicity import grade_toxicity
 
@@ -119,9 +120,18 @@ def test_quality_references_cover_every_language(spark, odd_documents):
 
 def test_references_are_fitted_on_different_texts(spark, odd_documents):
     copies = spark.createDataFrame([document(None, PROSE)] * 300 + [document(n, f"text {n}", "xx") for n in range(300)], odd_documents.schema)
-    chosen = reference_texts(copies, most_texts=50).groupBy("lang").count().collect()
-    assert {row["lang"]: row["count"] for row in chosen if row["lang"] == "en"} in ({}, {"en": 1})
-    assert 20 < sum(row["count"] for row in chosen if row["lang"] == "xx") < 90
+    chosen = reference_texts(copies).groupBy("lang").count().collect()
+    assert {row["lang"]: row["count"] for row in chosen} == {"en": 1, "xx": 300}
+
+
+def test_references_are_means_over_all_texts(spark, odd_documents):
+    # made up: in the last of 5,000 texts only, one word fills the text
+    fill = lambda n: "rare " * 60 if n == 4999 else f"mu {'zo ' * (n % 3)}" + " ".join(f"{n}x{i}" for i in range(60))
+    texts = [fill(n) for n in range(5000)]
+    classes, common, shares = language_references(spark.createDataFrame([document(n, text, "xx") for n, text in enumerate(texts)] * 2, odd_documents.schema))["xx"]
+    mean = lambda word: sum(text.split().count(word) / len(text.split()) for text in texts) / len(texts)
+    assert common == ["mu", "zo", "rare"] and shares == pytest.approx([*map(mean, common), 1 - sum(map(mean, common))])
+    assert classes[2] == pytest.approx(sum(sum(c.isdigit() for c in text) / len(text) for text in texts) / len(texts))
 
 
 def test_distance_of_distributions(spark):
