@@ -71,6 +71,7 @@ def test_quality_report_repeats_the_counts_of_its_parts(spark, sf_small):
         counts = spark.read.parquet(os.path.join(written, name)).first().asDict()
         assert {metric: value for (report, metric), value in rows.items() if report == name} == counts
     assert_same_rows(spark.read.parquet(os.path.join(written, "swap_events_quality")), sf_small, quality.SWAP_EVENTS_QUALITY_SQL)
+    assert_same_rows(spark.read.parquet(os.path.join(written, "reference_integrity")), sf_small, quality.REFERENCE_INTEGRITY_SQL)
 
 
 def _source_with(spark, name, schema, rows):
