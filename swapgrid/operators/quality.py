@@ -21,6 +21,8 @@ from swapgrid.sources.schemas import SCHEMAS
 PERIOD_START = dt.datetime(2024, 1, 1)
 PERIOD_END = dt.datetime(2025, 7, 1)
 MAX_PLAUSIBLE_KM = 300.0
+# Rows whose keys one task tells apart in memory.
+KEYS_PER_TASK = 500_000
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -81,6 +83,17 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all([_profile_one(name, df) for name, df in tables.items()])
 
 
+def _distinct_keys(df: DataFrame, *columns: str) -> DataFrame:
+    """One row: the distinct values of the columns, rows with a NULL part left out.
+
+    Nearly every row may be a group of its own.  A group holds no other figures,
+    and a larger table is counted by more tasks, not by larger ones.
+    """
+    tasks = 1 + df.count() // KEYS_PER_TASK
+    keys = df.select(*columns).dropna().repartition(tasks, *columns)
+    return keys.distinct().agg(F.count(F.lit(1)).alias("distinct_keys"))
+
+
 def swap_events_quality(swaps: DataFrame, max_km: float = MAX_PLAUSIBLE_KM) -> DataFrame:
     """One-row quality summary of swap events."""
     c = F.col
@@ -90,7 +103,6 @@ def swap_events_quality(swaps: DataFrame, max_km: float = MAX_PLAUSIBLE_KM) -> D
 
     return swaps.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("event_id").alias("unique_event_ids"),
         count_where(c("event_id").isNull()).alias("missing_event_ids"),
         count_where(c("rider_id").isNull()).alias("missing_rider_ids"),
         count_where(c("station_id").isNull()).alias("missing_station_ids"),
@@ -108,10 +120,10 @@ def swap_events_quality(swaps: DataFrame, max_km: float = MAX_PLAUSIBLE_KM) -> D
         count_where(is_completed() & c("battery_out_id").isNull()).alias(
             "completed_without_output_battery"
         ),
-    ).select(
+    ).crossJoin(_distinct_keys(swaps, "event_id")).select(
         "total_rows",
-        "unique_event_ids",
-        (c("total_rows") - c("unique_event_ids")).alias("duplicate_event_ids"),
+        c("distinct_keys").alias("unique_event_ids"),
+        (c("total_rows") - c("distinct_keys")).alias("duplicate_event_ids"),
         "missing_event_ids",
         "missing_rider_ids",
         "missing_station_ids",
@@ -168,7 +180,6 @@ def station_telemetry_quality(telemetry: DataFrame) -> DataFrame:
     c = F.col
     return telemetry.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("station_id", "hour_start").alias("distinct_keys"),
         count_where(c("station_id").isNull()).alias("missing_station_ids"),
         count_where(c("hour_start").isNull()).alias("missing_timestamps"),
         count_where((c("outage_minutes") < 0) | (c("outage_minutes") > 60)).alias(
@@ -178,7 +189,7 @@ def station_telemetry_quality(telemetry: DataFrame) -> DataFrame:
         count_where(c("packs_quarantined") < 0).alias("negative_quarantined_packs"),
         count_where(c("grid_kwh") < 0).alias("negative_grid_energy"),
         count_where(c("cabinet_temp_c") < c("ambient_temp_c")).alias("cabinet_cooler_than_ambient"),
-    ).select(
+    ).crossJoin(_distinct_keys(telemetry, "station_id", "hour_start")).select(
         "total_rows",
         (c("total_rows") - c("distinct_keys")).alias("duplicate_station_hours"),
         "missing_station_ids",

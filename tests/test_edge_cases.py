@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -250,3 +251,14 @@ def test_profile_shuffles_no_whole_rows(spark, capsys):
     found = profile.first()
     assert (found["rows"], found["missing_cells"], found["missing_percentage"], found["duplicate_rows"]) == (8, 12, 50.0, 4)
     assert "Join" not in plan_of(profile, capsys)
+
+
+def test_distinct_keys_are_counted_by_tasks_of_bounded_size(spark, capsys, monkeypatch):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 10)
+    swaps = swaps_df(spark, [swap(f"E{i % 40}" if i % 5 else None, D(2024, 1, 1), "R", "S", "x") for i in range(95)])
+    found = quality.swap_events_quality(swaps)
+    first = found.first()
+    assert (first["total_rows"], first["unique_event_ids"], first["duplicate_event_ids"], first["missing_event_ids"]) == (95, 32, 63, 19)
+    plan = plan_of(found, capsys)
+    assert re.search(r"hashpartitioning\(event_id#\d+, 10\)", plan)  # ten tasks for 95 rows
+    assert set(re.findall(r"keys=\[event_id#\d+\], functions=\[(.*?)\]", plan)) == {""}
