@@ -22,8 +22,8 @@ CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", r"\p{N}")
 #: Those, white space and the rest.
 CLASSES = len(CHARACTER_CLASSES) + 2
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-#: What can be a common word: letters and their marks only.
-LETTERS = r"^[\p{L}\p{M}]++$"
+#: What can be a common word: letters and their marks only, between white space.
+LETTER_WORDS = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}]++(?![^\x20\x09-\x0D])"
 #: Common words in a language's reference.
 COMMON_WORDS = 10
 #: Texts a language needs for a reference; the mean of fewer says little about the next one.
@@ -126,12 +126,27 @@ def _by_language(values: dict[str, Column]) -> Column:
 
 
 def reference_texts(documents: DataFrame) -> DataFrame:
-    """Every different text (lang, text) of each language.
+    """Every different text of each language, as what a reference needs of it.
 
-    Copies of a text count once, so no text can take a language over.
+    Returns lang, n_words, classes (shares of the character classes) and words
+    (those that can be common, in order of the alphabet); all but lang are null for
+    texts of fewer than `LEAST_WORDS`.  Copies of a text count once, so no text can
+    take a language over.  They meet by hash, and the rest of a text stays behind.
     """
-    labelled = documents.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("hash"))
-    return labelled.groupBy("lang", "hash").agg(F.any_value("text").alias("text")).select("lang", "text")
+    text = F.col("text")
+    own = lambda words: F.when(
+        F.size(words) >= LEAST_WORDS,
+        F.struct(
+            F.size(words).alias("n_words"),
+            _class_shares(text, words).alias("classes"),
+            # equal words side by side take little room
+            F.array_join(F.sort_array(F.regexp_extract_all(text, F.lit(LETTER_WORDS), F.lit(0))), " ").alias("words"),
+        ),
+    )
+    labelled = documents.where("lang is not null and text is not null").select(
+        "lang", F.xxhash64("text").alias("hash"), let(words_between(text, WHITE_SPACE), own).alias("own")
+    )
+    return labelled.groupBy("lang", "hash").agg(F.any_value("own").alias("own")).select("lang", "own.*")
 
 
 def language_references(documents: DataFrame) -> dict[str, Reference]:
@@ -143,29 +158,18 @@ def language_references(documents: DataFrame) -> dict[str, Reference]:
     no reference.  A few rows for each language reach the driver.
     """
     measures = [f" {name}" for name in (*range(CLASSES), "texts")]  # no word has a blank
-    own = lambda words: F.when(
-        F.size(words) >= LEAST_WORDS,
-        F.struct(
-            F.size(words).alias("n"),
-            F.concat(_class_shares(F.col("text"), words), F.array(F.lit(1.0))).alias("measured"),
-            F.concat(words, F.lit(measures)).alias("parts"),
-        ),
+    texts = reference_texts(documents).where("n_words is not null").select(
+        "lang", "n_words", F.concat("classes", F.array(F.lit(1.0))).alias("measured"), words_between(F.col("words"), " ").alias("words")
     )
-    texts = reference_texts(documents).select("lang", let(words_between(F.col("text"), WHITE_SPACE), own).alias("own")).select("lang", "own.*")
-    parts = texts.select("lang", "n", "measured", F.posexplode_outer("parts").alias("at", "part"))
-    totals = parts.groupBy("lang", "part").agg(F.sum(F.coalesce(F.get("measured", F.col("at") - F.col("n")), 1 / F.col("n"))).alias("total"))
+    parts = texts.select("lang", "n_words", "measured", F.size("words").alias("n"), F.posexplode(F.concat("words", F.lit(measures))).alias("at", "part"))
+    totals = parts.groupBy("lang", "part").agg(F.sum(F.coalesce(F.get("measured", F.col("at") - F.col("n")), 1 / F.col("n_words"))).alias("total"))
     # sums differ in their last digits with the order of rows
-    largest = Window.partitionBy("lang", "kind").orderBy(F.round("total", 6).desc(), "part")
-    rows = (
-        totals.withColumn("kind", F.when(F.col("part").startswith(" "), "measure").when(F.col("part").rlike(LETTERS), "word").otherwise("other"))
-        .withColumn("rank", F.row_number().over(largest))
-        .where(F.col("rank") <= max(COMMON_WORDS, len(measures)))
-        .collect()
-    )
+    largest = Window.partitionBy("lang", F.col("part").startswith(" ")).orderBy(F.round("total", 6).desc(), "part")
+    rows = totals.withColumn("rank", F.row_number().over(largest)).where(F.col("rank") <= max(COMMON_WORDS, len(measures))).collect()
     references = {}
     for lang in sorted({row["lang"] for row in rows}):
         own = sorted((row for row in rows if row["lang"] == lang), key=lambda row: row["rank"])
-        found = {row["part"]: row["total"] for row in own if row["kind"] != "other"}
+        found = {row["part"]: row["total"] for row in own}
         *classes, texts_used = (found.pop(name, 0.0) for name in measures)
         common = [*found][:COMMON_WORDS]
         if texts_used >= LEAST_TEXTS and common:

@@ -124,6 +124,14 @@ def test_references_are_fitted_on_different_texts(spark, odd_documents):
     assert {row["lang"]: row["count"] for row in chosen} == {"en": 1, "xx": 300}
 
 
+def test_reference_texts_hold_only_what_can_be_common(spark, odd_documents):
+    # made up: words with signs, digits, marks and letters beyond 16 bits
+    text = "zo 1a a1 x-y (ka) ka\tZo\x0bzo ɣe\u0301 \U0001f600ka ka\U0001f600 \U00010400\U00010428 ka\u0085 . " + "9 " * 50
+    rows = reference_texts(spark.createDataFrame([document(n, text) for n in range(3)], odd_documents.schema)).collect()
+    assert [(row["n_words"], row["words"]) for row in rows] == [(64, "Zo ka zo zo ɣe\u0301 \U00010400\U00010428")]
+    assert "text" not in rows[0]
+
+
 def test_references_are_means_over_all_texts(spark, odd_documents):
     # made up: in the last of 5,000 texts only, one word fills the text
     fill = lambda n: "rare " * 60 if n == 4999 else f"mu {'zo ' * (n % 3)}" + " ".join(f"{n}x{i}" for i in range(60))
