csv_source_load: read each export once and convert each value once

Symptom: The load read every typed table back twice, once for the quarantine table and once for the report, and converted each non-text value twice.
Evidence: Over 0.01 GB of tables, 1,658,760 rows were read, four times the 414,690 that the tables hold; writing the CSV exports and parsing them need only two of these reads.
Fix: The report is counted with an observation while the typed table is written, the quarantine reads a table again only if it holds a rejected value, and misfits are told from values already converted.
Effect: at 1 GB of input CPU 1592 -> 1413 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.16 -> 6.61 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6969 -> 5439 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 54.84 -> 39.66 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1378 -> 1212 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 9.11 -> 6.60 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,18 +1,17 @@
 """Loading raw CSV exports into typed tables.
 
 Every field is read as text and then converted, so that a value that does not
-fit its type can be told from an empty field.  Each export is parsed once; the
-report and the quarantine table are made from the typed table.
+fit its type can be told from an empty field.  Each export is read once: the
+report is counted while its typed table is written.
 """
 
 from __future__ import annotations
 
 import logging
 import posixpath
-from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType, TimestampNTZType
 
@@ -56,25 +55,29 @@ def typed_table(raw: DataFrame, schema: StructType) -> DataFrame:
         text = F.trim(F.col(field.name)) if isinstance(field.dataType, DateType) else F.col(field.name)
         return F.when(text != "", F.col(field.name))
 
-    def misfit(field: StructField) -> Column:
-        rejected = filled(field).isNotNull() & _converted(filled(field), field.dataType).isNull()
-        return F.when(rejected, F.struct(F.lit(field.name).alias("column_name"), F.col(field.name).alias("value")))
+    parsed = [f for f in schema if not isinstance(f.dataType, StringType)]
+    text_of = lambda field: F.col(f"{field.name}_text")
+    both = raw.select(*[_converted(filled(f), f.dataType).alias(f.name) for f in schema], *[filled(f).alias(f"{f.name}_text") for f in parsed])
+    misfits = [
+        F.when(text_of(f).isNotNull() & F.col(f.name).isNull(), F.struct(F.lit(f.name).alias("column_name"), text_of(f).alias("value")))
+        for f in parsed
+    ]
+    return both.select(*schema.names, F.when(F.coalesce(*misfits).isNotNull(), F.array_compact(F.array(*misfits))).alias(REJECTED))
 
-    misfits = F.array_compact(F.array(*[misfit(f) for f in schema if not isinstance(f.dataType, StringType)]))
-    return raw.select(*[_converted(filled(f), f.dataType).alias(f.name) for f in schema], F.when(F.size(misfits) > 0, misfits).alias(REJECTED))
 
+def _column_facts(name: str, schema: StructType) -> Column:
+    """The report's rows on a typed table, as one aggregate."""
 
-def _report(name: str, table: DataFrame, schema: StructType) -> DataFrame:
     def facts(field: StructField) -> Column:
         is_text = isinstance(field.dataType, StringType)
-        rejected = F.count_if(F.exists(REJECTED, lambda r: r["column_name"] == field.name))
+        rejected = F.count_if(F.array_contains(f"{REJECTED}.column_name", field.name))
         return F.struct(
             F.lit(name).alias("dataset"), F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("column_type"),
-            F.count("*").alias("row_count"), F.count(field.name).alias("filled_values"), rejected.alias("rejected_values"),
+            F.count(F.lit(1)).alias("row_count"), F.count(field.name).alias("filled_values"), rejected.alias("rejected_values"),
             (F.coalesce(F.sum(F.length(field.name)), F.lit(0)) if is_text else F.lit(None)).cast("bigint").alias("text_characters"),
         )
 
-    return table.agg(F.array(*map(facts, schema)).alias("facts")).select(F.inline("facts"))
+    return F.array(*map(facts, schema))
 
 
 def _read_export(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
@@ -96,15 +99,16 @@ def load_csv_exports(spark: SparkSession, source_dir: str, folder: str) -> DataF
     A missing export is logged and skipped.  Empty fields load as null, and so
     do fields missing at a record's end.
     """
-    reports = []
-    for name in TABLE_NAMES:
-        raw = _read_export(spark, source_dir, name)
+    report, exports = [], {name: _read_export(spark, source_dir, name) for name in TABLE_NAMES}
+    for name, raw in exports.items():
         if raw is None:
             log.warning("no CSV export of %s below %s; skipped", name, source_dir)
             continue
-        schema, path = loaded_schema(name), posixpath.join(folder, name)
-        typed_table(raw, schema).write.mode("overwrite").parquet(path)
-        table = spark.read.parquet(path)
-        table.where(F.col(REJECTED).isNotNull()).write.mode("overwrite").parquet(f"{path}_quarantine")
-        reports.append(_report(name, table, schema))
-    return reduce(DataFrame.unionByName, reports, spark.createDataFrame([], REPORT_SCHEMA))
+        schema, path, seen = loaded_schema(name), posixpath.join(folder, name), Observation()
+        facts = _column_facts(name, schema).alias("facts")
+        typed_table(raw, schema).observe(seen, facts, F.count(REJECTED).alias("quarantined")).write.mode("overwrite").parquet(path)
+        # without a record to quarantine, an empty table is written and nothing is read again
+        rejected = F.col(REJECTED).isNotNull() if seen.get["quarantined"] else F.lit(False)
+        spark.read.parquet(path).where(rejected).write.mode("overwrite").parquet(f"{path}_quarantine")
+        report += seen.get["facts"]
+    return spark.createDataFrame(report, REPORT_SCHEMA)

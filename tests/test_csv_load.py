@@ -38,3 +38,16 @@ def test_line_break_in_a_name(spark):
         out.write('S1,"North\nGate",Pune,18.5,73.8,2024-01-05,4,own\nS2,Plain,Pune,18.6,73.9,2024-01-06,5,own\n')
     assert {row["row_count"] for row in load_csv_exports(spark, source, folder).collect()} == {2}
     assert {row["station_name"] for row in spark.read.parquet(f"{folder}/stations").collect()} == {"North\nGate", "Plain"}
+
+
+def test_report_is_counted_while_the_table_is_written(spark):
+    source, folder = (tempfile.mkdtemp(prefix="swapgrid-csv-") for _ in range(2))
+    with open(f"{source}/city_daily_context.csv", "w") as out:
+        out.write("city,context_date,rain_mm,max_temp_c,min_temp_c,is_public_holiday,aqi\nPune,2024-01-05,0.5,30,20,true,80\n,,,,,,\n")
+    open(f"{source}/riders.csv", "w").close()
+    report = load_csv_exports(spark, source, folder)
+    assert report.inputFiles() == []  # no table is read again for it
+    assert {(r["dataset"], r["row_count"], r["rejected_values"]) for r in report.collect()} == {("city_daily_context", 2, 0), ("riders", 0, 0)}
+    for name in ("city_daily_context", "riders"):
+        quarantine = spark.read.parquet(f"{folder}/{name}_quarantine")
+        assert quarantine.count() == 0 and quarantine.schema == spark.read.parquet(f"{folder}/{name}").schema
