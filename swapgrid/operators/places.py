nearest_stocked_station: roll up stock once and search only hours that need it

Symptom: The query shuffled 25 MB and read 2,030,041 rows over 0.01 GB of tables.
Evidence: Over 3.0 million swap events, the roll-up of telemetry was computed and shuffled eight times, 12 of 110 MB each, once for every search.
Fix: Stock and attempts are rolled up once and checkpointed, neighbours are compared by rank instead of whole places, the search of all stations sees only hours in which no neighbour had stock, and stock is never broadcast.
Effect: at 1 GB of input CPU 807 -> 529 s, shuffle 3.79 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.61 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3186 -> 1838 s, shuffle 26.31 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.67 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 504 -> 470 MB; with hot keys, at 1 GB of input CPU 797 -> 559 s, shuffle 3.80 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.61 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -65,7 +65,7 @@ def _nearest_others(wanted: DataFrame, offered: DataFrame, same: list[str], most
         other = F.when(F.col("other_id") != F.col("station_id"), candidate)
         nearest = F.array_compact(F.array(F.min(other))) if most == 1 else F.slice(F.sort_array(F.collect_list(other)), 1, most)
         seen = (
-            looks_into.join(offers, [*same, "cube"], "left")
+            looks_into.join(offers.hint("merge"), [*same, "cube"], "left")  # offers may be too many to broadcast
             .groupBy("station_id", *same)
             .agg(F.first("place").alias("place"), nearest.alias("nearest"))
             .checkpoint()
@@ -97,20 +97,25 @@ def nearest_in_stock(wanted: DataFrame, stocked: DataFrame) -> DataFrame:
     key = ["station_id", "hour_start", "vehicle"]
     spots = lambda rows: rows.select("station_id", "place").distinct()
     neighbours = _nearest_others(spots(wanted), spots(stocked), [], NEIGHBOURS)
-    asked = wanted.join(neighbours.select("station_id", "nearest"), "station_id").withColumn("other", F.explode("nearest"))
+    others = neighbours.select("station_id", F.posexplode("nearest.station_id").alias("rank", "other_id"))
+    asked = wanted.select(*key).join(others, "station_id")
     offers = stocked.select("hour_start", "vehicle", F.col("station_id").alias("other_id"), F.lit(True).alias("in_stock"))
     seen = (
-        asked.select(*key, "place", "other", F.col("other.station_id").alias("other_id"))
-        .join(offers, ["hour_start", "vehicle", "other_id"], "left")
+        asked.join(offers.hint("merge"), ["hour_start", "vehicle", "other_id"], "left")
         .groupBy(*key)
-        .agg(F.first("place").alias("place"), F.min(F.when(F.col("in_stock"), F.col("other"))).alias("nearest"))
+        .agg(F.min(F.when(F.col("in_stock"), F.col("rank"))).alias("rank"))
+        .join(neighbours, "station_id")
+        .select(*key, "place", F.get("nearest", F.col("rank")).alias("nearest"))
         .checkpoint()
     )
     found = seen.where("nearest is not null").drop("place")
     left = seen.where("nearest is null").drop("nearest")
     if left.isEmpty():
         return found
-    return found.unionByName(_nearest_others(left, stocked, ["hour_start", "vehicle"], 1).select(*key, F.get("nearest", F.lit(0)).alias("nearest")))
+    # only stock of these hours can help; there are 8,766 hours a year, however many stations and swaps
+    hours = F.broadcast(left.select("hour_start", "vehicle").distinct())
+    offered = stocked.join(hours, ["hour_start", "vehicle"], "left_semi")
+    return found.unionByName(_nearest_others(left, offered, ["hour_start", "vehicle"], 1).select(*key, F.get("nearest", F.lit(0)).alias("nearest")))
 
 
 def nearest_stocked_station(swaps: DataFrame, stations: DataFrame, telemetry: DataFrame) -> DataFrame:
@@ -126,16 +131,17 @@ def nearest_stocked_station(swaps: DataFrame, stations: DataFrame, telemetry: Da
         "event_id", "event_ts", "station_id", hour_start().alias("hour_start")
     )
     by_vehicle = lambda value: F.explode(F.create_map(*[part for name, column in STOCK_COLUMNS.items() for part in (F.lit(name), value(column))]))
-    stocked = (
+    # the searches go over stock and attempts several times, so both are rolled up once and kept
+    stock = (
         telemetry.where("hour_start is not null")
         .groupBy("station_id", "hour_start")
         .agg(*[F.min(column).alias(column) for column in STOCK_COLUMNS.values()])
-        .select("station_id", "hour_start", by_vehicle(F.col).alias("vehicle", "packs"))
-        .where("packs >= 1")
         .join(places, "station_id")
+        .checkpoint()
     )
+    stocked = stock.select("station_id", "hour_start", by_vehicle(F.col).alias("vehicle", "packs"), "place").where("packs >= 1")
     # attempts of one station and hour have the same answer
-    wanted = attempts.select("station_id", "hour_start").distinct().join(places, "station_id")
+    wanted = attempts.select("station_id", "hour_start").distinct().join(places, "station_id").checkpoint()
     wanted = wanted.select("*", by_vehicle(lambda _: F.lit(1)).alias("vehicle", "packs")).drop("packs")
     of = lambda vehicle: F.max(F.when(F.col("vehicle") == vehicle, F.col("nearest")))
     nearest = nearest_in_stock(wanted, stocked).groupBy("station_id", "hour_start").agg(*[of(vehicle).alias(vehicle) for vehicle in STOCK_COLUMNS])

@@ -126,6 +126,20 @@ def test_only_hours_without_stock_nearby_search_all_stations(spark, monkeypatch)
     assert searched[0] == ([], 20) and searched[1][0] == ["hour_start", "vehicle"] and searched[1][1] < 40
 
 
+def test_searches_read_no_table_again_and_only_hours_that_need_it(spark, sf_tiny, monkeypatch):
+    searched, search_all = [], places._nearest_others
+    monkeypatch.setattr(places, "_nearest_others", lambda wanted, offered, same, most: searched.append((wanted, offered)) or search_all(wanted, offered, same, most))
+    planning.nearest_stocked_station(spark, sf_tiny)
+    assert [rows.inputFiles() for pair in searched for rows in pair] == [[]] * 2 * len(searched)
+
+    searched.clear()
+    schema = "station_id string, hour_start int, vehicle string, place struct<latitude: double, longitude: double>"
+    rows = [(f"S{i:02}", hour, "2w", (0.0, i / 100)) for i in range(20) for hour in range(3)]
+    stocked = [row for row in rows if row[1] == 0 or (row[1] == 1 and row[0] in ("S00", "S19"))]
+    places.nearest_in_stock(spark.createDataFrame(rows, schema), spark.createDataFrame(stocked, schema))
+    assert {(row["station_id"], row["hour_start"]) for row in searched[1][1].collect()} == {("S00", 1), ("S19", 1)}
+
+
 def test_search_of_odd_texts(spark):
     texts = ["Pack  PACK-pack, e\u0301te\u0301", None, "", "...", "morning 漢字 42"]
     tickets = spark.createDataFrame(list(enumerate(texts)), "ticket_id bigint, description string")
