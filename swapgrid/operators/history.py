@@ -8,7 +8,7 @@ events that they name, and only their buckets are written again.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swapgrid.sources.schemas import SCHEMAS
@@ -16,21 +16,29 @@ from swapgrid.sources.schemas import SCHEMAS
 BUCKETS = 256
 
 
-def event_correction_history(swaps: DataFrame) -> DataFrame:
+def event_correction_history(swaps: DataFrame, bucket: Column | None = None) -> DataFrame:
     """Distinct rows with an event_id, and which version of their event they are.
 
     Versions of an event are its different times in order, one without a time
     first.  Each holds until the next one's time; rows that differ in anything
     else are conflicting and share a version.
+
+    With `bucket`, a value that depends on event_id alone, rows get it as a
+    column and those of a bucket lie in one partition.
     """
-    versions = swaps.where("event_id is not null").distinct()
-    of_event = Window.partitionBy("event_id")
-    by_version = of_event.orderBy("version")
+    versions, event = swaps.where("event_id is not null").distinct(), ["event_id"]
+    if bucket is not None:
+        versions, event = versions.withColumn("bucket", bucket).repartition("bucket"), ["bucket", "event_id"]
+    by_time = Window.partitionBy(*event).orderBy("event_ts")
+    same_time = by_time.rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        versions.withColumn("version", F.dense_rank().over(of_event.orderBy("event_ts")).cast("bigint"))
-        .withColumn("valid_to", F.first("event_ts").over(by_version.rangeBetween(1, 1)))
+        versions.withColumn("version", F.dense_rank().over(by_time).cast("bigint"))
+        # of rows that share a time, only the last is followed by another time
+        .withColumn("next_ts", F.nullif(F.lead("event_ts").over(by_time), F.col("event_ts")))
+        .withColumn("valid_to", F.max("next_ts").over(same_time))
         .withColumn("is_current", F.col("valid_to").isNull())
-        .withColumn("conflicting", F.count("*").over(by_version.rangeBetween(0, 0)) > 1)
+        .withColumn("conflicting", F.count("*").over(same_time) > 1)
+        .drop("next_ts")
     )
 
 
@@ -50,7 +58,7 @@ def add_to_history(spark: SparkSession, path: str, later: DataFrame) -> None:
     else:
         rows = rows.checkpoint()
         rows = kept.join(F.broadcast(rows.select("bucket").distinct()), "bucket", "left_semi").unionByName(rows)  # 256 buckets at most
-    history = event_correction_history(rows.drop("bucket")).withColumn("bucket", bucket).repartition("bucket")
+    history = event_correction_history(rows.drop("bucket"), bucket)
     # the buckets were read from the same table, so they are complete before any is replaced
     history.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_rows
 from swapgrid.operators import efficiency, history, last_known, lifetimes, places, riders, routes, search
@@ -91,6 +92,22 @@ def test_history_grows_to_the_one_built_anew(spark, data_root, scratch):
     assert_same_rows(history.read_history(spark, path), source, history.EVENT_CORRECTION_HISTORY_SQL)
 
 
+def test_history_versions_events_within_their_bucket(spark):
+    at = lambda hour: hour and dt.datetime(2024, 1, 1, hour)
+    # made-up events: a repeated row, a row without a time, two rows that conflict, and rows without an id
+    rows = [("a", at(2), 1), ("a", at(2), 1), ("a", None, 1), ("a", None, 2), ("a", at(5), 1), ("a", at(5), 2), ("b", None, 1), (None, at(1), 1), (None, None, 1)]
+    swaps = spark.createDataFrame(rows, "event_id string, event_ts timestamp_ntz, soc int")
+    want = [
+        ("a", None, 1, 1, at(2), False, True), ("a", None, 2, 1, at(2), False, True), ("a", at(2), 1, 2, at(5), False, False),
+        ("a", at(5), 1, 3, None, True, True), ("a", at(5), 2, 3, None, True, True), ("b", None, 1, 1, None, True, False),
+    ]
+    by_bucket = history.event_correction_history(swaps, F.length("event_id"))
+    for found in (history.event_correction_history(swaps), by_bucket.drop("bucket")):
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    # one shuffle to drop repeated rows, one to bring a bucket together
+    assert by_bucket._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+
+
 def test_nearest_place_over_poles_and_date_line(spark):
     rng = np.random.default_rng(4)
     towns = [(0.0, 179.99), (89.9, 10.0), (-89.9, 0.0), (12.9, 77.6), (13.0, 77.7), (40.0, -120.0)]
